@@ -1,0 +1,25 @@
+"""Attaching small per-group tables to large ones.
+
+Per-group statistics (one row per airline, per grouping value, per partition) are usually tiny,
+but their size is only known at run time. ``attach`` counts the small side first and broadcasts
+it only below a row limit; above it, the join stays a shuffle join, where adaptive execution
+splits any key that holds a large share of the rows (skew-join handling is on in the session).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def attach(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+           row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``small`` onto ``big``; broadcast ``small`` only when its row count is checked small."""
+    small = small.cache()
+    if small.count() <= row_limit:
+        return big.join(F.broadcast(small), list(keys), how)
+    return big.join(small, list(keys), how)
