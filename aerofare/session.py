@@ -80,3 +80,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the few jobs that run Python there).
+
+    The package is zipped once per Spark context and added with ``addPyFile``, which copies it
+    to every executor; on a cluster whose workers already have it installed this is harmless.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="aerofare-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "aerofare"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="aerofare")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
