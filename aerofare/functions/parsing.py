@@ -16,6 +16,7 @@ STOP_LABELS = {"non-stop": 0, "1 stop": 1, "2 stops": 2, "3 stops": 3, "4 stops"
 _DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _CLOCK = r"^(\d{1,2}):(\d{1,2})$"
+CLOCK_PATTERN = _CLOCK
 
 
 def _col(c) -> Column:
@@ -40,6 +41,12 @@ def day_first_date(c, allow_iso: bool = True) -> Column:
     return out
 
 
+def day_first_date_of_stripped(t: Column) -> Column:
+    """As ``day_first_date`` for text whose surrounding white space is already removed."""
+    return F.when(t.rlike(_DAY_FIRST), F.try_to_date(t, "d/M/yyyy")).when(
+        t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def iso_date(c) -> Column:
     """Strict ``yyyy-MM-dd`` text as a date; anything else (day-first, impossible days) is NULL."""
     t = _col(c)
@@ -68,8 +75,14 @@ def duration_minutes(c) -> Column:
     win, a missing unit counts as 0, and tokens with neither letter are ignored. When any unit
     token does not leave an integer (``2h50m``), the result is NULL. NULL input gives NULL.
     """
-    t = _col(c)
-    tokens = F.split(strip_white_space(t), r"\s+")
+    return minutes_of_tokens(F.split(strip_white_space(_col(c)), r"\s+"))
+
+
+def minutes_of_tokens(tokens: Column) -> Column:
+    """Whole minutes from the white-space tokens of a duration (see ``duration_minutes``).
+
+    NULL tokens (a NULL duration) or a unit token that does not leave an integer give NULL.
+    """
     hour_tokens = F.filter(tokens, lambda x: x.contains("h"))
     minute_tokens = F.filter(tokens, lambda x: ~x.contains("h") & x.contains("m"))
 
@@ -81,7 +94,7 @@ def duration_minutes(c) -> Column:
     hours = F.coalesce(as_int(F.try_element_at(hour_tokens, F.lit(-1)), "h"), F.lit(0).cast("bigint"))
     minutes = F.coalesce(as_int(F.try_element_at(minute_tokens, F.lit(-1)), "m"),
                          F.lit(0).cast("bigint"))
-    return F.when(t.isNotNull() & ~bad, hours * 60 + minutes)
+    return F.when(tokens.isNotNull() & ~bad, hours * 60 + minutes)
 
 
 def stop_count(c, labels: dict[str, int] | None = None) -> Column:

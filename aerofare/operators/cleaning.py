@@ -17,28 +17,50 @@ from aerofare.functions import parsing
 REJECT_REASONS = ("date", "dep_time", "arrival_time", "duration")
 
 
-def parse_fares(raw: DataFrame) -> DataFrame:
+def parse_fares(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse the text date, clock times, duration and stop label of raw fares.
 
     One row per input row. Fields that fail to parse are NULL, and ``reject_reason`` names the
     first of date, departure time, arrival time and duration that failed (NULL input fails).
-    Unknown stop labels become NULL stop counts; they are imputed later, not rejected.
+    Unknown stop labels become NULL stop counts; they are imputed later, not rejected. ``keep``
+    names raw columns to carry along unchanged (the quarantine table keeps the raw text).
+
+    The work is staged in three projections so each regular expression and each split runs once
+    per row; the optimizer keeps the stages apart rather than repeat an expensive expression.
     """
-    dep_h, dep_m = parsing.clock_parts("Dep_Time")
-    arr_h, arr_m = parsing.clock_parts(parsing.leading_token("Arrival_Time"))
-    parsed = raw.select(
-        "row_id",
-        "Airline",
-        parsing.day_first_date("Date_of_Journey").alias("journey_date"),
-        "Source",
-        "Destination",
-        parsing.stop_count("Total_Stops").alias("Total_Stops"),
+    keep = keep or []
+    clock = parsing.CLOCK_PATTERN
+    arrival = parsing.leading_token("Arrival_Time")
+    s1 = raw.select(
+        "row_id", "Airline", "Source", "Destination", *keep,
         F.col("Price").cast("bigint").alias("Price"),
-        dep_h.alias("Dep_hour"),
-        dep_m.alias("Dep_minute"),
-        arr_h.alias("Arrival_hour"),
-        arr_m.alias("Arrival_minute"),
-        parsing.duration_minutes("Duration").alias("Duration_mins"),
+        parsing.stop_count("Total_Stops").alias("Total_Stops"),
+        parsing.strip_white_space("Date_of_Journey").alias("_d"),
+        F.when(F.col("Dep_Time").rlike(clock), F.split("Dep_Time", ":")).alias("_dep"),
+        F.when(arrival.rlike(clock), F.split(arrival, ":")).alias("_arr"),
+        F.split(parsing.strip_white_space("Duration"), r"\s+").alias("_tok"),
+    )
+    s2 = s1.select(
+        "row_id", "Airline", "Source", "Destination", *keep, "Price", "Total_Stops",
+        parsing.day_first_date_of_stripped(F.col("_d")).alias("journey_date"),
+        F.col("_dep")[0].cast("int").alias("_dh"), F.col("_dep")[1].cast("int").alias("_dm"),
+        F.col("_arr")[0].cast("int").alias("_ah"), F.col("_arr")[1].cast("int").alias("_am"),
+        "_tok",
+    )
+    s3 = s2.select(
+        "row_id", "Airline", "Source", "Destination", *keep, "Price", "Total_Stops",
+        "journey_date", "_dh", "_dm", "_ah", "_am",
+        parsing.minutes_of_tokens(F.col("_tok")).alias("Duration_mins"),
+    )
+    dep_ok = F.col("_dh").between(0, 23) & F.col("_dm").between(0, 59)
+    arr_ok = F.col("_ah").between(0, 23) & F.col("_am").between(0, 59)
+    parsed = s3.select(
+        "row_id", "Airline", "journey_date", "Source", "Destination", "Total_Stops", "Price",
+        F.when(dep_ok, F.col("_dh")).alias("Dep_hour"),
+        F.when(dep_ok, F.col("_dm")).alias("Dep_minute"),
+        F.when(arr_ok, F.col("_ah")).alias("Arrival_hour"),
+        F.when(arr_ok, F.col("_am")).alias("Arrival_minute"),
+        "Duration_mins", *keep,
     )
     reason = (
         F.when(F.col("journey_date").isNull(), F.lit("date"))
@@ -54,22 +76,18 @@ def accepted_fares(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+REJECT_COLUMNS = ["row_id", "workbook", "sheet_row", "Date_of_Journey", "Dep_Time",
+                  "Arrival_Time", "Duration", "reject_reason"]
+
+
 def fare_rejects(raw: DataFrame) -> DataFrame:
-    """Quarantine rows: raw date, times and duration unchanged, with the reason they failed."""
-    # The reason is computed next to the raw columns in one projection: no join back.
-    dep_h, _ = parsing.clock_parts("Dep_Time")
-    arr_h, _ = parsing.clock_parts(parsing.leading_token("Arrival_Time"))
-    reason = (
-        F.when(parsing.day_first_date("Date_of_Journey").isNull(), F.lit("date"))
-        .when(dep_h.isNull(), F.lit("dep_time"))
-        .when(arr_h.isNull(), F.lit("arrival_time"))
-        .when(parsing.duration_minutes("Duration").isNull(), F.lit("duration"))
-    )
-    return (
-        raw.select("row_id", "workbook", "sheet_row", "Date_of_Journey", "Dep_Time",
-                   "Arrival_Time", "Duration", reason.alias("reject_reason"))
-        .filter(F.col("reject_reason").isNotNull())
-    )
+    """Quarantine rows: raw date, times and duration unchanged, with the reason they failed.
+
+    The raw text rides along through the same parse, so the reasons are exactly those of
+    ``parse_fares`` and no join back to the raw table is needed.
+    """
+    parsed = parse_fares(raw, keep=REJECT_COLUMNS[1:-1])
+    return parsed.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def duration_table(raw: DataFrame, col: str = "Duration") -> DataFrame:
@@ -99,8 +117,22 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None, order_col: str = "
 
 
 def dedup_fares(parsed: DataFrame) -> DataFrame:
-    """Accepted parsed fares with repeats collapsed, keeping the first row and counting copies."""
-    return deduplicate(accepted_fares(parsed))
+    """Accepted parsed fares with repeats collapsed, keeping the first row and counting copies.
+
+    Every parsed row is grouped, rejected ones included, and rejected groups are dropped after
+    the aggregate. That is exact, because a row is rejected exactly when one of the grouping
+    columns journey_date, Dep_hour, Arrival_hour or Duration_mins is NULL, so a group is wholly
+    accepted or wholly rejected. Filtering on an aggregate result also keeps the optimizer from
+    pushing the parse-derived predicate down into the scan, where it would run before the rows
+    are spread over tasks and then run a second time for the projection.
+    """
+    keys = schemas.DEDUP_COLUMNS
+    grouped = parsed.groupBy(*keys).agg(
+        F.min("row_id").alias("row_id"),
+        F.count(F.lit(1)).alias("copies"),
+        F.max(F.col("reject_reason").isNotNull()).alias("_rejected"),
+    )
+    return grouped.filter(~F.col("_rejected")).select("row_id", *keys, "copies")
 
 
 def mode_value(df: DataFrame, col: str, alias: str = "mode") -> DataFrame:

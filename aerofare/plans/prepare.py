@@ -20,7 +20,7 @@ from aerofare import schemas
 from aerofare.functions import features as fx
 from aerofare.operators import cleaning, features
 from aerofare.session import scratch_path
-from aerofare.sources import tables
+from aerofare.sources import snapshots, tables
 
 PREPARED_COLUMNS = [
     "row_id", "Airline", "Source", "Destination", "Total_Stops", "Price", "Dep_hour",
@@ -48,12 +48,37 @@ def prepare(raw: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
             accuracy: int | None = None) -> PreparedFares:
     parsed = cleaning.parse_fares(raw)
     rejects = cleaning.fare_rejects(raw)
-    dedup = cleaning.dedup_fares(parsed).drop("copies")
-    mode = cleaning.mode_value(dedup, "Total_Stops", "mode_stops")
-    imputed = dedup.withColumn("Total_Stops", F.coalesce(F.col("Total_Stops"), mode.scalar()))
+    dedup_counted = cleaning.dedup_fares(parsed)
+    dedup = dedup_counted.drop("copies")
+    # Both learned scalars come from one aggregate over the deduplicated rows: imputing stops
+    # does not change prices, so the log-price quartiles can be taken before imputation. The
+    # aggregate reads every column of the deduplication (row_id, copies), so its plan is the very
+    # plan the rows use and adaptive execution can run that shuffle once for both.
+    log_price = F.log1p(F.col("Price").cast("double"))
+    if accuracy:
+        quartiles = F.percentile_approx(log_price, [0.25, 0.75], accuracy)
+    else:
+        quartiles = F.percentile(log_price, F.array(F.lit(0.25), F.lit(0.75)))
+    scalars = dedup_counted.agg(
+        F.mode("Total_Stops", deterministic=True).alias("mode_stops"),
+        quartiles.alias("_q"),
+        F.count("row_id").alias("_rows"),
+        F.sum("copies").alias("_copies"),
+    )
+    mode = scalars.select("mode_stops")
+    fences = scalars.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")).select(
+        "q1", "q3",
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
+    imputed = dedup_counted.withColumn(
+        "Total_Stops", F.coalesce(F.col("Total_Stops"), mode.scalar()))
     logged = cleaning.log_price(imputed)
-    fences = cleaning.quartile_fences(logged, "Price", accuracy=accuracy)
-    trimmed = cleaning.iqr_filter(logged, "Price", fences)
+    lower, upper = cleaning.fence_values(fences)
+    # One predicate that also reads the aggregate's copy count, so it stays above the
+    # deduplication instead of being pushed below it onto the grouping column.
+    inside = F.when(F.col("copies") > 0, F.col("Price").between(lower, upper)).otherwise(False)
+    trimmed = logged.filter(inside).drop("copies")
+    imputed = imputed.drop("copies")
     prepared = features.derive_fare_features(trimmed, rules).select(*PREPARED_COLUMNS)
     return PreparedFares(raw, parsed, rejects, dedup, mode, imputed, fences, prepared)
 
@@ -63,9 +88,19 @@ def prepare_fares_frame(raw: DataFrame) -> DataFrame:
     return prepare(raw).prepared
 
 
+# Bump when the preparation changes, so existing snapshots are not reused.
+PREPARATION_VERSION = "prepared-fares/1"
+
+
 def prepared_fares(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared fares of the ``fares`` table under ``root`` (lazy)."""
-    return prepare_fares_frame(tables.read_fares(spark, root))
+    """Prepared fares of the ``fares`` table under ``root``.
+
+    Materialised once per state of the input table (see ``sources.snapshots``), so the many
+    questions, statistics and training jobs over prepared fares do not each re-run the cleaning.
+    """
+    return snapshots.materialized(
+        spark, "prepared-fares", [tables.table_path(root, "fares")], PREPARATION_VERSION,
+        lambda: prepare_fares_frame(tables.read_fares(spark, root)))
 
 
 def stage_counts(p: PreparedFares) -> DataFrame:

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from aerofare.operators import requests as R
 from aerofare.plans.prepare import PREPARED_FARES_SQL, prepared_fares
 from aerofare.session import scratch_path
-from aerofare.sources import history, tables
+from aerofare.sources import history, snapshots, tables
 from aerofare.sources.requests import first_deliveries, read_requests as decode
 
 
+# Bump when decoding changes, so existing snapshots are not reused.
+DECODING_VERSION = "decoded-requests/1"
+
+
 def decoded_requests(spark: SparkSession, root: str) -> DataFrame:
-    return decode(tables.read_fare_requests(spark, root))
+    """Each request's first delivery with its decoded fields, materialised per input state."""
+    return snapshots.materialized(
+        spark, "decoded-requests", [tables.table_path(root, "fare_requests")], DECODING_VERSION,
+        lambda: decode(tables.read_fare_requests(spark, root)))
 
 
 def validated_requests(spark: SparkSession, root: str) -> DataFrame:

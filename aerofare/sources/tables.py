@@ -18,6 +18,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks when the scan yields fewer.
+
+    A table stored as a few large row groups scans in a few tasks, which leaves most cores idle
+    during CPU-heavy parsing. Spreading such a scan costs one shuffle of the raw rows; a table
+    that already scans in enough tasks (any large table) is left alone.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _read_declared(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -28,11 +41,11 @@ def _read_declared(spark: SparkSession, root: str, name: str, schema: T.StructTy
 
 def read_fares(spark: SparkSession, root: str) -> DataFrame:
     """Raw itinerary rows with the declared raw schema (ten text columns, Price as bigint)."""
-    return _read_declared(spark, root, "fares", schemas.RAW_FARE_SCHEMA)
+    return spread(_read_declared(spark, root, "fares", schemas.RAW_FARE_SCHEMA))
 
 
 def read_fare_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _read_declared(spark, root, "fare_requests", schemas.REQUEST_ENVELOPE_SCHEMA)
+    return spread(_read_declared(spark, root, "fare_requests", schemas.REQUEST_ENVELOPE_SCHEMA))
 
 
 def read_price_history(spark: SparkSession, root: str) -> DataFrame:
