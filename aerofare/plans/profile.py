@@ -34,10 +34,12 @@ def info_value_counts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
     """Repeated rows over the raw sheet columns, and over the parsed deduplication columns."""
     raw = tables.read_fares(spark, root)
-    accepted = cleaning.accepted_fares(cleaning.parse_fares(raw))
+    # Accepted rows minus their distinct rows, from the deduplication's copy counts.
+    dedup = cleaning.dedup_fares(cleaning.parse_fares(raw))
+    parsed = dedup.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint")).scalar()
     return spark.range(1).select(
         profiling.repeat_count(raw, schemas.RAW_FARE_COLUMNS).alias("raw_repeats"),
-        profiling.repeat_count(accepted, schemas.DEDUP_COLUMNS).alias("parsed_repeats"),
+        parsed.alias("parsed_repeats"),
     )
 
 
