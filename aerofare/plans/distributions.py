@@ -51,7 +51,7 @@ def approx_airline_quantiles(spark: SparkSession, root: str, accuracy: int = 100
     return D.approx_quantiles(prepared_fares(spark, root), "Price", "Airline", accuracy=accuracy)
 
 
-# --- reference SQL (DuckDB dialect) -----------------------------------------------------------
+# --- the same queries in SQL (DuckDB dialect), used by the tests -----------------------------------------------------------
 
 _P = f"WITH prepared AS ({PREPARED_FARES_SQL})\n"
 

@@ -254,7 +254,7 @@ __all__ = [
 ]
 
 
-# --- reference SQL (DuckDB dialect) over the ``fares`` view -----------------------------------
+# --- the same stages in SQL (DuckDB dialect) over the ``fares`` view, used by the tests ---
 # Written independently of the DataFrame code above and used by the tests to check it.
 
 PARSED_FARES_SQL = r"""

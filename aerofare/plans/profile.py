@@ -63,7 +63,7 @@ def missingness_map(spark: SparkSession, root: str, block: int = 1000) -> DataFr
     return profiling.missingness_map(tables.read_fares(spark, root), block)
 
 
-# --- reference SQL (DuckDB dialect) -----------------------------------------------------------
+# --- the same queries in SQL (DuckDB dialect), used by the tests -----------------------------------------------------------
 
 PREVIEW_FARES_SQL = "SELECT * FROM fares ORDER BY row_id LIMIT 30"
 

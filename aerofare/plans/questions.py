@@ -276,7 +276,7 @@ def fare_questions(spark: SparkSession, root: str) -> DataFrame:
     return run_fare_questions(spark.read.parquet(f"{out}/prepared"), f"{out}/answers")
 
 
-# --- reference SQL (DuckDB dialect) -----------------------------------------------------------
+# --- the same queries in SQL (DuckDB dialect), used by the tests -----------------------------------------------------------
 
 _P = f"WITH prepared AS ({PREPARED_FARES_SQL})\n"
 

@@ -99,7 +99,7 @@ def append_history(spark: SparkSession, root: str) -> DataFrame:
     return history.read_history(spark, target)
 
 
-# --- reference SQL (DuckDB dialect) -----------------------------------------------------------
+# --- the same queries in SQL (DuckDB dialect), used by the tests -----------------------------------------------------------
 
 _FIELD_TEXT = ("CASE WHEN json_type(b, '$.{f}') = 'VARCHAR' "
                "THEN json_extract_string(b, '$.{f}') END AS {f}")

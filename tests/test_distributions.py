@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["odd", "medium"])
-def test_distribution_matches_reference_sql(spark, request, which, name, keys):
+def test_distribution_matches_sql(spark, request, which, name, keys):
     root = request.getfixturevalue(which)
     sql = getattr(V, name.upper() + "_SQL")
     assert_same(getattr(V, name)(spark, root), root, sql, keys, rel=1e-5)

@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,fn,sql,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["odd", "medium"])
-def test_matches_reference_sql(spark, request, which, name, fn, sql, keys):
+def test_matches_sql(spark, request, which, name, fn, sql, keys):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql, keys)

@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["odd", "medium"])
-def test_question_matches_reference_sql(spark, request, which, name, keys):
+def test_question_matches_sql(spark, request, which, name, keys):
     root = request.getfixturevalue(which)
     sql = getattr(Q, name.upper() + "_SQL")
     assert_same(getattr(Q, name)(spark, root), root, sql, keys)
