@@ -377,3 +377,21 @@ BUSIEST_PATH_SQL = _P + """
 SELECT Path, count(*) AS rows FROM prepared WHERE Path IS NOT NULL
 GROUP BY Path ORDER BY rows DESC, Path ASC LIMIT 1
 """
+
+
+# --- further questions ------------------------------------------------------------------------
+
+
+def answer_route_price_stats(p: DataFrame) -> DataFrame:
+    """Rows, mean, median and spread of log fare per route path, ranked by rows (busiest first)."""
+    return A.grouped_stats(p, ["Path"], stats=("rows", "mean", "median", "std"), rank_by="rows")
+
+
+def route_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Log-fare statistics per route path; shows how the dominant route pair weighs on the rest."""
+    return answer_route_price_stats(prepared_fares(spark, root))
+
+
+ROUTE_PRICE_STATS_SQL = _ranked_sql(
+    "Path", "count(*) AS rows, avg(Price) AS mean, quantile_cont(Price, 0.5) AS median, "
+    "stddev_samp(Price) AS std", "rows DESC")

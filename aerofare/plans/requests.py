@@ -266,3 +266,38 @@ SELECT id, airline, source, destination, predicted_price, search_time,
        CAST(search_time AS DATE) AS day
 FROM price_history
 """
+
+
+# --- monitoring of the request feed and the history -------------------------------------------
+
+
+def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per validation reason and UTC day of request_time, for watching the feed."""
+    checked = validated_requests(spark, root).filter(~F.col("valid"))
+    return checked.select(F.to_date("request_time").alias("day"),
+                          F.explode("reasons").alias("reason")).groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("requests"))
+
+
+def daily_airline_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and airline as stored: records, priced records, mean, min and max price."""
+    h = tables.read_price_history(spark, root)
+    p = F.col("predicted_price")
+    return h.filter(F.col("airline").isNotNull()).groupBy(
+        F.to_date("search_time").alias("day"), "airline").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(p).alias("priced"), F.avg(p).alias("mean"),
+        F.min(p).alias("min"), F.max(p).alias("max"))
+
+
+REJECTION_REASON_COUNTS_SQL = _VALIDATED + """
+SELECT CAST(request_time AS DATE) AS day, reason, count(*) AS requests
+FROM (SELECT request_time, unnest(reasons) AS reason FROM v WHERE len(reasons) > 0)
+GROUP BY ALL
+"""
+
+DAILY_AIRLINE_PREDICTIONS_SQL = """
+SELECT CAST(search_time AS DATE) AS day, airline, count(*) AS rows,
+       count(predicted_price) AS priced, avg(predicted_price) AS mean,
+       min(predicted_price) AS min, max(predicted_price) AS max
+FROM price_history WHERE airline IS NOT NULL GROUP BY ALL
+"""

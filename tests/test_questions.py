@@ -26,6 +26,7 @@ CASES = [
     ("path_season_pivot", ["Path"]),
     ("airline_stops_profile", ["Airline", "Total_Stops"]),
     ("busiest_path", None),
+    ("route_price_stats", ["Path"]),
 ]
 
 

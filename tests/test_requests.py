@@ -17,6 +17,8 @@ CASES = [
     ("prediction_summary", ["day"]),
     ("recent_history", ["rank"]),
     ("append_history", ["id"]),
+    ("rejection_reason_counts", ["day", "reason"]),
+    ("daily_airline_predictions", ["day", "airline"]),
 ]
 
 
