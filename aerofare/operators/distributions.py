@@ -193,38 +193,57 @@ def _poisson1(u: Column) -> Column:
     return out.otherwise(F.lit(len(_POISSON1_CDF)))
 
 
-def bootstrap_interval(df: DataFrame, col: str, by: Sequence[str], id_col: str = "row_id",
-                       replicates: int = 200, seed: int = 42, level: float = 0.95) -> DataFrame:
+def _unit(*cols: Column) -> Column:
+    """A uniform draw in (0, 1) from a 64-bit hash of the given columns."""
+    h = F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1))
+    return (h + 0.5) / float(1 << 53)
+
+
+# Counts at or below this are resampled exactly (a sum of Poisson(1) draws, one per copy); above
+# it the Poisson(c) draw uses its normal approximation, whose error is far below the bootstrap's.
+EXACT_POISSON_LIMIT = 30
+
+
+def bootstrap_interval(df: DataFrame, col: str, by: Sequence[str], replicates: int = 200,
+                       seed: int = 42, level: float = 0.95) -> DataFrame:
     """Percentile bootstrap interval of the mean per grouping value (Poisson bootstrap).
 
-    Each row gets an independent Poisson(1) weight per replicate from a hash of (seed, replicate,
-    row id), so replicates are reproducible and independent of partitioning, and no group is
-    ever gathered in one place: the explode and the per-(group, replicate) weighted sums run in
-    one stage with map-side partial aggregation. The interval is the (1-level)/2 and (1+level)/2
-    quantiles of the replicate means.
+    In the Poisson bootstrap every row gets an independent Poisson(1) weight per replicate; the
+    c rows sharing a value in a group therefore carry a Poisson(c) weight together. The rows are
+    first counted per (group, value), which collapses repeated fares, and each replicate draws
+    one Poisson(c) weight per distinct value from a hash of (seed, replicate, group, value), so
+    the work grows with distinct values times replicates, not rows times replicates, and results
+    do not depend on partitioning. Counts up to ``EXACT_POISSON_LIMIT`` are drawn exactly as sums
+    of Poisson(1) draws; larger ones use the normal approximation. The interval is the
+    (1-level)/2 and (1+level)/2 quantiles of the replicate means.
     """
-    entries = [F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value"))
-               for g in by]
-    base = df.select(F.col(id_col).alias("_id"), F.col(col).cast("double").alias("_v"),
-                     F.explode(F.array(*entries)).alias("_g")).select(
-        "_id", "_v", "_g.grouping", "_g.group_value").filter(
-        F.col("group_value").isNotNull() & F.col("_v").isNotNull())
-    reps = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b"))
-    u = (F.xxhash64(F.lit(seed), F.col("_b"), F.col("_id")).bitwiseAND(F.lit((1 << 53) - 1))
-         / float(1 << 53))
-    w = _poisson1(u)
-    sums = reps.groupBy("grouping", "group_value", "_b").agg(
-        F.sum(w * F.col("_v")).alias("_sx"), F.sum(w).alias("_sw"))
-    means = sums.filter(F.col("_sw") > 0).select(
-        "grouping", "group_value", (F.col("_sx") / F.col("_sw")).alias("_m"))
+    long = stack_groupings(df, by, col)
+    keys = ["grouping", "group_value"]
+    counts = long.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    reps = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b"))
+    ident = [F.lit(seed), F.col("_b"), F.col("grouping"), F.col("group_value"), F.col("_v")]
+    # Small counts: one Poisson(1) draw per copy, summed.
+    small = reps.filter(F.col("_c") <= EXACT_POISSON_LIMIT).select(
+        *keys, "_v", "_b", F.explode(F.sequence(F.lit(1), F.col("_c"))).alias("_j"))
+    small_w = small.groupBy(*keys, "_v", "_b").agg(
+        F.sum(_poisson1(_unit(*ident, F.col("_j")))).alias("_w"))
+    # Large counts: Poisson(c) ~ Normal(c, c), drawn with Box-Muller from two hashed uniforms.
+    z = F.sqrt(-2 * F.log(_unit(*ident, F.lit("a")))) * F.cos(
+        2 * math.pi * _unit(*ident, F.lit("b")))
+    large_w = reps.filter(F.col("_c") > EXACT_POISSON_LIMIT).select(
+        *keys, "_v", "_b",
+        F.greatest(F.round(F.col("_c") + F.sqrt(F.col("_c")) * z), F.lit(0.0)).alias("_w"))
+    weights = small_w.unionByName(large_w)
+    sums = weights.groupBy(*keys, "_b").agg(
+        F.sum(F.col("_w") * F.col("_v")).alias("_sx"), F.sum("_w").alias("_sw"))
+    means = sums.filter(F.col("_sw") > 0).select(*keys, (F.col("_sx") / F.col("_sw")).alias("_m"))
     lo_q, hi_q = (1 - level) / 2, (1 + level) / 2
-    interval = means.groupBy("grouping", "group_value").agg(
+    interval = means.groupBy(*keys).agg(
         F.percentile("_m", F.array(F.lit(lo_q), F.lit(hi_q))).alias("_q"))
-    point = base.groupBy("grouping", "group_value").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("_v").alias("mean"))
-    return point.join(interval, ["grouping", "group_value"], "left").select(
-        "grouping", "group_value", "rows", "mean",
-        F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
+    point = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("rows"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean"))
+    return point.join(interval, keys, "left").select(
+        *keys, "rows", "mean", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
 
 
 def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -58,3 +58,17 @@ def test_bootstrap_interval_brackets_the_mean(spark, small):
     again = V.bootstrap_price_interval(spark, small, replicates=50)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out))
     assert not [r for r in out if r.lo is not None and r.lo > r.hi]
+
+
+def test_bootstrap_agrees_with_normal_interval_on_large_groups(spark, medium):
+    boot = {(r.grouping, r.group_value): r for r in
+            V.bootstrap_price_interval(spark, medium, replicates=200).collect()}
+    normal = {(r.grouping, r.group_value): r for r in V.mean_with_interval(spark, medium).collect()}
+    assert set(boot) == set(normal)
+    for key, n in normal.items():
+        b = boot[key]
+        assert b.rows == n.rows and b.mean == pytest.approx(n.mean, rel=1e-9)
+        if n.rows >= 1000:
+            width_b, width_n = b.hi - b.lo, n.hi - n.lo
+            assert 0.7 < width_b / width_n < 1.3
+            assert abs((b.hi + b.lo) / 2 - n.mean) < 0.3 * width_n
