@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerofare.session import checkpoint_root
+
 
 def preview(df: DataFrame, n: int = 30, order_col: str = "row_id") -> DataFrame:
     """The first ``n`` rows in file order (a top-k, planned as TakeOrderedAndProject)."""
@@ -87,6 +89,7 @@ def number_rows(df: DataFrame, order_col: str, name: str = "row_number") -> Data
     tagged = df.orderBy(F.col(order_col).asc()).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -82,23 +82,26 @@ def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[tuple[int, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for the few jobs that run Python there).
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable in Python workers (for the few jobs that run Python there).
 
-    The package is zipped once per Spark context and added with ``addPyFile``, which copies it
-    to every executor; on a cluster whose workers already have it installed this is harmless.
+    The package (this one unless ``package_dir`` names another) is zipped once per Spark context
+    and added with ``addPyFile``, which copies it to every executor; on a cluster whose workers
+    already have it installed this is harmless.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    package_dir = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    key = (id(sc), package_dir)
+    if key in _SHIPPED:
         return
     import shutil
 
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="aerofare-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "aerofare"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="aerofare")
+    name = os.path.basename(package_dir)
+    staging = tempfile.mkdtemp(prefix=f"{name}-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, name), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=name)
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(key)
