@@ -158,6 +158,8 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], include_all: bool = Tr
              F.col("_q")[2].alias("q3"))
     quart = quart.withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
+    # One row per group value, used twice below: computed once.
+    quart = quart.cache()
     v = F.col("_v")
     whiskers = attach(long, quart.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),

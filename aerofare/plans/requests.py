@@ -66,7 +66,8 @@ def unseen_request_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def request_quota(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """Each caller's requests beyond ten per clock minute, a redelivery counted once."""
-    return R.request_quota(first_deliveries(tables.read_fare_requests(spark, root)), limit)
+    envelope = tables.read_fare_requests(spark, root).drop("body")
+    return R.request_quota(first_deliveries(envelope), limit)
 
 
 def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
