@@ -210,3 +210,14 @@ def constant_columns(df: DataFrame, cols: list[str]) -> DataFrame:
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         (F.col("distinct_values") <= 1).alias("is_constant"),
     )
+
+
+def drop_constant_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drop those of ``cols`` that hold at most one distinct non-null value.
+
+    The decision needs one small aggregate (one row, one count per column); only the names of
+    the constant columns reach the driver.
+    """
+    flags = constant_columns(df, cols).filter(F.col("is_constant")).select("column_name")
+    constant = [r.column_name for r in flags.collect()]
+    return df.drop(*constant)

@@ -37,13 +37,36 @@ def _bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
 
 
-def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
+def auto_bins(df: DataFrame, col: str) -> int:
+    """Bin count from the narrower of the Sturges and Freedman-Diaconis widths.
+
+    Sturges' width is range / (log2(n) + 1); Freedman-Diaconis' is 2 IQR n^(-1/3). With no spread
+    in the middle half (IQR 0) Sturges alone decides. Only the four statistics reach the driver.
+    """
+    x = F.col(col).cast("double")
+    s = df.filter(F.col(col).isNotNull()).agg(
+        F.count(x).alias("n"), F.min(x).alias("a"), F.max(x).alias("b"),
+        F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
+    if not s.n or s.a == s.b:
+        return 1
+    span = s.b - s.a
+    widths = [span / (math.log2(s.n) + 1)]
+    iqr = s.q[1] - s.q[0]
+    if iqr > 0:
+        widths.append(2 * iqr * s.n ** (-1 / 3))
+    return max(1, math.ceil(span / min(widths)))
+
+
+def histogram(df: DataFrame, col: str, bins: int | str = 50) -> DataFrame:
     """Equal-width counts over the data range with empty bins kept.
 
     Bin i covers [a + (i-1)w, a + iw) with w = (b - a)/bins; the last bin also holds b. If a = b,
-    bin 1 holds every value and all edges equal a.
+    bin 1 holds every value and all edges equal a. ``bins="auto"`` picks the count with
+    ``auto_bins``.
     """
     spark = df.sparkSession
+    if bins == "auto":
+        bins = auto_bins(df, col)
     x = F.col(col)
     values = df.filter(x.isNotNull()).select(x.cast("double").alias("v"))
     rng = values.agg(F.min("v").alias("a"), F.max("v").alias("b"))

@@ -72,3 +72,14 @@ def test_bootstrap_agrees_with_normal_interval_on_large_groups(spark, medium):
             width_b, width_n = b.hi - b.lo, n.hi - n.lo
             assert 0.7 < width_b / width_n < 1.3
             assert abs((b.hi + b.lo) / 2 - n.mean) < 0.3 * width_n
+
+
+def test_auto_bins_takes_the_narrower_rule(spark):
+    import math
+
+    # 1..1000: Sturges gives 11 bins of width 90.8; Freedman-Diaconis gives width 99.9, so 11.
+    df = spark.createDataFrame([(float(v),) for v in range(1, 1001)], "x double")
+    assert D.auto_bins(df, "x") == math.ceil(999 / min(999 / (math.log2(1000) + 1),
+                                                      2 * 499.5 * 1000 ** (-1 / 3)))
+    out = D.histogram(df, "x", "auto").collect()
+    assert sum(r.rows for r in out) == 1000 and len(out) == D.auto_bins(df, "x")

@@ -23,3 +23,11 @@ CASES = [
 def test_matches_sql(spark, request, which, name, fn, sql, keys):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql, keys)
+
+
+def test_drop_constant_columns_drops_only_constant_ones(spark):
+    from aerofare.operators.cleaning import drop_constant_columns
+
+    df = spark.createDataFrame([(1, 2025, "a"), (2, 2025, "b"), (3, None, "c")],
+                               "id int, year int, label string")
+    assert drop_constant_columns(df, ["year", "label"]).columns == ["id", "label"]
