@@ -104,23 +104,35 @@ def prepared_fares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_counts(p: PreparedFares) -> DataFrame:
-    """One row of counts after each preparation stage, every one a scalar subquery."""
-    spark = p.raw.sparkSession
-
-    def n(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
+    """One row of counts after each preparation stage.
 
-    raw_rows = n(p.raw)
-    rejected = n(p.rejects)
+    Two aggregates do all the counting, one over the parsed rows and one over the deduplicated
+    rows (with the fences as a scalar subquery); each is used as a single struct-valued scalar
+    subquery, so it runs once however many of its fields are read.
+    """
+    spark = p.raw.sparkSession
+    parsed = p.parsed.agg(F.struct(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )).scalar()
+    lower, upper = cleaning.fence_values(p.fences)
+    x = F.log1p(F.col("Price").cast("double"))
+    dedup = p.deduplicated.agg(F.struct(
+        F.count(F.lit(1)).alias("after_dedup"),
+        F.count_if(F.col("Total_Stops").isNull()).alias("stops_filled"),
+        F.count_if(F.col("Price").isNull()).alias("null_price"),
+        F.count_if((x < lower) | (x > upper)).alias("outliers"),
+        F.count_if(x.between(lower, upper)).alias("prepared_rows"),
+    )).scalar()
     return spark.range(1).select(
-        raw_rows.alias("raw_rows"),
-        rejected.alias("rejected"),
-        (raw_rows - rejected).alias("accepted"),
-        n(p.deduplicated).alias("after_dedup"),
-        n(p.deduplicated.filter(F.col("Total_Stops").isNull())).alias("stops_filled"),
-        n(p.deduplicated.filter(F.col("Price").isNull())).alias("null_price"),
-        n(p.imputed.filter(cleaning.outside_fences(F.log1p("Price"), p.fences))).alias("outliers"),
-        n(p.prepared).alias("prepared_rows"),
+        parsed["raw_rows"].alias("raw_rows"),
+        parsed["rejected"].alias("rejected"),
+        (parsed["raw_rows"] - parsed["rejected"]).alias("accepted"),
+        dedup["after_dedup"].alias("after_dedup"),
+        dedup["stops_filled"].alias("stops_filled"),
+        dedup["null_price"].alias("null_price"),
+        dedup["outliers"].alias("outliers"),
+        dedup["prepared_rows"].alias("prepared_rows"),
     )
 
 
@@ -185,15 +197,14 @@ def impute_stops(spark: SparkSession, root: str) -> DataFrame:
 def _fence_report(dedup: DataFrame, accuracy: int | None = None) -> DataFrame:
     logged = cleaning.log_price(dedup)
     fences = cleaning.quartile_fences(logged, "Price", accuracy=accuracy)
-    counts = logged.agg(
+    counts = logged.agg(F.struct(
         F.count_if(cleaning.outside_fences(F.col("Price"), fences)).alias("outliers"),
         F.count(F.lit(1)).alias("all_rows"),
-    )
+    )).scalar()
     return fences.select(
         "q1", "q3", "lower", "upper",
-        counts.select("outliers").scalar().alias("outliers"),
-        (100.0 * counts.select("outliers").scalar() / counts.select("all_rows").scalar()).alias(
-            "outlier_pct"),
+        counts["outliers"].alias("outliers"),
+        (100.0 * counts["outliers"] / counts["all_rows"]).alias("outlier_pct"),
     )
 
 
