@@ -70,10 +70,16 @@ def prepare(raw: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
         "q1", "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
+    # The mode and both fences travel as one struct-valued scalar subquery, run once.
+    learned = scalars.select(F.struct(
+        F.col("mode_stops"),
+        (F.col("_q")[0] - 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
+        (F.col("_q")[1] + 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"),
+    )).scalar()
     imputed = dedup_counted.withColumn(
-        "Total_Stops", F.coalesce(F.col("Total_Stops"), mode.scalar()))
+        "Total_Stops", F.coalesce(F.col("Total_Stops"), learned["mode_stops"]))
     logged = cleaning.log_price(imputed)
-    lower, upper = cleaning.fence_values(fences)
+    lower, upper = learned["lower"], learned["upper"]
     # One predicate that also reads the aggregate's copy count, so it stays above the
     # deduplication instead of being pushed below it onto the grouping column.
     inside = F.when(F.col("copies") > 0, F.col("Price").between(lower, upper)).otherwise(False)
