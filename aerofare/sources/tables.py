@@ -25,8 +25,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     during CPU-heavy parsing. Spreading such a scan costs one shuffle of the raw rows; a table
     that already scans in enough tasks (any large table) is left alone.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if scan_tasks < target:
         return df.repartition(target)
     return df
 
