@@ -302,3 +302,46 @@ SELECT CAST(search_time AS DATE) AS day, airline, count(*) AS rows,
        min(predicted_price) AS min, max(predicted_price) AS max
 FROM price_history WHERE airline IS NOT NULL GROUP BY ALL
 """
+
+
+def caller_burst_minutes(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """Caller-minutes over the quota: requests in the minute and how far past the limit."""
+    marked = request_quota(spark, root, limit)
+    bursts = marked.groupBy("caller", "minute_start").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("over_quota").alias("over_by"))
+    return bursts.filter(F.col("over_by") > 0)
+
+
+def history_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded predictions per stored airline text against the training fares of that airline.
+
+    mean_predicted is the mean non-null predicted price in the history; training_mean_fare the
+    mean fare (expm1 of log price) of the prepared fares with exactly that airline text (NULL
+    when the text never occurs in training, such as a case or spacing variant); ratio their
+    quotient.
+    """
+    h = tables.read_price_history(spark, root).filter(F.col("airline").isNotNull())
+    served = h.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("predicted_price").alias("mean_predicted"))
+    trained = prepared_fares(spark, root).groupBy(F.col("Airline").alias("airline")).agg(
+        F.avg(F.expm1("Price")).alias("training_mean_fare"))
+    return served.join(trained, "airline", "left").withColumn(
+        "ratio", F.try_divide(F.col("mean_predicted"), F.col("training_mean_fare")))
+
+
+CALLER_BURST_MINUTES_SQL = f"""
+SELECT caller, minute_start, count(*) AS requests, count(*) FILTER (WHERE over_quota) AS over_by
+FROM ({REQUEST_QUOTA_SQL}) GROUP BY caller, minute_start
+HAVING count(*) FILTER (WHERE over_quota) > 0
+"""
+
+HISTORY_PRICE_DRIFT_SQL = f"""
+WITH p AS ({PREPARED_FARES_SQL}),
+s AS (SELECT airline, count(*) AS records, avg(predicted_price) AS mean_predicted
+      FROM price_history WHERE airline IS NOT NULL GROUP BY airline),
+t AS (SELECT Airline AS airline, avg(exp(Price) - 1) AS training_mean_fare FROM p
+      WHERE Airline IS NOT NULL GROUP BY Airline)
+SELECT s.airline, s.records, s.mean_predicted, t.training_mean_fare,
+       CASE WHEN t.training_mean_fare <> 0 THEN s.mean_predicted / t.training_mean_fare END AS ratio
+FROM s LEFT JOIN t ON s.airline = t.airline
+"""

@@ -19,6 +19,8 @@ CASES = [
     ("append_history", ["id"]),
     ("rejection_reason_counts", ["day", "reason"]),
     ("daily_airline_predictions", ["day", "airline"]),
+    ("caller_burst_minutes", ["caller", "minute_start"]),
+    ("history_price_drift", ["airline"]),
 ]
 
 
