@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofare import schemas
 from aerofare.functions import features as fx
 from aerofare.operators import cleaning, features
 from aerofare.session import scratch_path
@@ -265,10 +264,6 @@ def prepare_fares(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/prepared")
 
 
-__all__ = [
-    "PREPARED_COLUMNS", "PreparedFares", "prepare", "prepared_fares", "stage_counts",
-    "run_prepare_fares", "schemas",
-]
 
 
 # --- the same stages in SQL (DuckDB dialect) over the ``fares`` view, used by the tests ---
