@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerofare.session import checkpoint_root
+from aerofare.operators.ordering import number_rows
 
 
 def preview(df: DataFrame, n: int = 30, order_col: str = "row_id") -> DataFrame:
@@ -78,32 +78,6 @@ def sample_skewness(x: Column) -> Column:
         corrected)
 
 
-def number_rows(df: DataFrame, order_col: str, name: str = "row_number") -> DataFrame:
-    """Number rows 0, 1, 2, ... by ascending ``order_col`` without a single-task window.
-
-    The table is range-partitioned and sorted by ``order_col``; each row gets its position inside
-    its partition, and a per-partition offset (one row per partition, so its size is bounded by
-    the partition count, not the data) turns that into a global position. The sorted, tagged
-    frame is checkpointed so both uses see identical partitions even if a task is re-run.
-    """
-    tagged = df.orderBy(F.col(order_col).asc()).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    checkpoint_root(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_offset") + F.col("_pos"))
-        .drop("_mid", "_pid", "_pos", "_offset")
-    )
-
-
 def missingness_map(df: DataFrame, block: int = 1000, order_col: str = "row_id") -> DataFrame:
     """NULL rate per column in consecutive blocks of ``block`` rows in ``order_col`` order."""
     cols = df.columns

@@ -91,3 +91,19 @@ def test_history_replay_adds_nothing(spark, small):
     assert first == batch.select("id").distinct().count() and second == 0
     assert stored.count() == first
     assert stored.filter("day <> to_date(search_time)").count() == 0
+
+
+def test_quota_numbering_survives_one_huge_burst(spark):
+    import datetime as dt
+
+    # 5,000 requests from one caller in one minute plus a few from others; made up for the test.
+    base = dt.datetime(2026, 1, 1, 10, 0, 0)
+    rows = [(i, base + dt.timedelta(milliseconds=i * 7), "hot", "10.0.0.1") for i in range(5000)]
+    rows += [(10000 + i, base + dt.timedelta(seconds=i), None, f"10.0.0.{i % 3}") for i in range(40)]
+    df = spark.createDataFrame(
+        rows, "request_id long, request_time timestamp, user_sub string, client_ip string")
+    out = RO.request_quota(df.repartition(9)).collect()
+    hot = sorted((r.seq, r.request_id) for r in out if r.caller == "user:hot")
+    assert [s for s, _ in hot] == list(range(1, 5001))
+    assert [i for _, i in hot] == list(range(5000))
+    assert sum(r.over_quota for r in out if r.caller == "user:hot") == 4990
