@@ -170,13 +170,20 @@ def stack_groupings(df: DataFrame, groupings: Sequence[str], value: str,
 
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str], include_all: bool = True,
-              k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers at the most extreme data values inside the fences, and outliers."""
+              k: float = 1.5, accuracy: int | None = None) -> DataFrame:
+    """Quartiles, whiskers at the most extreme data values inside the fences, and outliers.
+
+    Quartiles are exact (interpolated) unless ``accuracy`` asks for the mergeable sketch.
+    """
     long = stack_groupings(df, by, col, include_all)
     keys = ["grouping", "group_value"]
+    if accuracy:
+        quartiles = F.percentile_approx("_v", [0.25, 0.5, 0.75], accuracy)
+    else:
+        quartiles = F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     quart = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        quartiles.alias("_q"),
     ).select(*keys, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
              F.col("_q")[2].alias("q3"))
     quart = quart.withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(

@@ -20,19 +20,27 @@ STOP_VALUES = [0.0, 1.0, 2.0, 3.0, 4.0]
 WEEKDAYS = list(range(7))
 
 
-def describe(prepared: DataFrame, value: str = "Price") -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of the non-null values."""
+def describe(prepared: DataFrame, value: str = "Price", accuracy: int | None = None) -> DataFrame:
+    """Count, mean, sample std, min, interpolated quartiles and max of the non-null values.
+
+    With ``accuracy`` the quartiles come from a mergeable sketch instead of exact interpolation.
+    """
     x = F.col(value)
-    return prepared.agg(
+    if accuracy:
+        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+    else:
+        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    stats = prepared.agg(
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).cast("double").alias("min"),
-        F.percentile(x, F.lit(0.25)).alias("p25"),
-        F.percentile(x, F.lit(0.5)).alias("p50"),
-        F.percentile(x, F.lit(0.75)).alias("p75"),
+        q.alias("_q"),
         F.max(x).cast("double").alias("max"),
     )
+    return stats.select("count", "mean", "std", "min",
+                        *[F.col("_q")[i].cast("double").alias(n)
+                          for i, n in enumerate(["p25", "p50", "p75"])], "max")
 
 
 # --- answers over a prepared fare frame -------------------------------------------------------
