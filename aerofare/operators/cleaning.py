@@ -71,9 +71,23 @@ def parse_fares(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, without letting the predicate move below ``df``.
+
+    A plain ``filter`` on a column that ``df`` derives with costly expressions (the parsers) is
+    pushed down through the projections and, substituted, into the scan: the parse then runs once
+    for the predicate and again for the output. Here each row becomes an array of zero or one
+    element and is exploded, so the derived columns are computed once, where they are defined.
+    """
+    cols = df.columns
+    one = F.when(condition, F.array(F.struct(*[F.col(f"`{c}`") for c in cols])))
+    return df.select(F.explode(one).alias("_row")).select(
+        *[F.col("_row").getField(c).alias(c) for c in cols])
+
+
 def accepted_fares(parsed: DataFrame) -> DataFrame:
     """Rows of ``parse_fares`` without a reject reason, without that column."""
-    return parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return keep_rows(parsed, F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 REJECT_COLUMNS = ["row_id", "workbook", "sheet_row", "Date_of_Journey", "Dep_Time",
@@ -87,7 +101,7 @@ def fare_rejects(raw: DataFrame) -> DataFrame:
     ``parse_fares`` and no join back to the raw table is needed.
     """
     parsed = parse_fares(raw, keep=REJECT_COLUMNS[1:-1])
-    return parsed.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
+    return keep_rows(parsed, F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def duration_table(raw: DataFrame, col: str = "Duration") -> DataFrame:
