@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerofare.operators import requests as R
+from aerofare.functions.clock import utc_date
 from aerofare.plans.prepare import PREPARED_FARES_SQL, prepared_fares
 from aerofare.session import scratch_path
 from aerofare.sources import history, snapshots, tables
@@ -75,7 +76,7 @@ def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     h = tables.read_price_history(spark, root)
     p = F.col("predicted_price")
     neg = F.count_if(p < 0)
-    return h.groupBy(F.to_date("search_time").alias("day")).agg(
+    return h.groupBy(utc_date("search_time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(p).alias("priced"), F.avg(p).alias("mean"),
         F.max(p).alias("max"), neg.alias("negatives"), (neg > 0).alias("any_negative"))
 
@@ -275,7 +276,7 @@ FROM price_history
 def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per validation reason and UTC day of request_time, for watching the feed."""
     checked = validated_requests(spark, root).filter(~F.col("valid"))
-    return checked.select(F.to_date("request_time").alias("day"),
+    return checked.select(utc_date("request_time").alias("day"),
                           F.explode("reasons").alias("reason")).groupBy("day", "reason").agg(
         F.count(F.lit(1)).alias("requests"))
 
@@ -285,7 +286,7 @@ def daily_airline_predictions(spark: SparkSession, root: str) -> DataFrame:
     h = tables.read_price_history(spark, root)
     p = F.col("predicted_price")
     return h.filter(F.col("airline").isNotNull()).groupBy(
-        F.to_date("search_time").alias("day"), "airline").agg(
+        utc_date("search_time").alias("day"), "airline").agg(
         F.count(F.lit(1)).alias("rows"), F.count(p).alias("priced"), F.avg(p).alias("mean"),
         F.min(p).alias("min"), F.max(p).alias("max"))
 
