@@ -18,6 +18,15 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def only_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi", most: int = 1_000_000) -> DataFrame:
+    """Rows whose ``id`` is among ``ids`` (or isn't, with ``left_anti``).
+
+    Up to ``most`` ids are counted and broadcast, which spares wide rows a shuffle; more are joined.
+    """
+    ids = kept(ids.select("id").distinct())
+    return rows.join(F.broadcast(ids) if ids.count() <= most else ids, "id", how)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b): one row (node, root) for every node of an edge.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerofare.llm.graph import components, kept, tile_links, tiled
+from aerofare.llm.graph import components, kept, only_ids, tile_links, tiled
 from aerofare.llm.shingles import distinct_shingles, shingle_hashes, text_slices
 
 #: Shingles are counted in this many classes of hashes: a table of fixed size.
@@ -104,17 +104,23 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(build, "id long, tokens array<long>")
 
 
-def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix members that several sets have, with their number of sets ``f``.
+def prefix_entries(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The prefix members that several of ``classes`` have, with their number ``f`` of classes.
+
+    Most members occur once in the whole table. They are sorted out first, by counts of one half
+    of the hash, so that only few rows are left to carry more than a member and an id.
 
     Each set's ``l`` is chosen here: the longer prefix costs the entries of the added lists, the
     demand for l shared members leaves at most 1/l of all entries as candidates.
     """
-    entries = sets.select("id", "n", F.posexplode("prefix").alias("pos", "token"))
-    several = entries.groupBy("token").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
     base = F.col("n") - least_overlap(F.col("n"), percent)
-    entries = kept(entries.join(several, "token").withColumn(
-        "level", F.greatest(F.lit(1), F.col("pos") - base + 1)))
+    entries = sets.select("id", base.alias("base"), F.posexplode("prefix").alias("pos", "token")).select(
+        "id", "token", F.shiftright("token", 32).cast("int").alias("half"),
+        F.greatest(F.lit(1), F.col("pos") - F.col("base") + 1).cast("byte").alias("level"))
+    repeated = entries.groupBy("half").agg(F.count(F.lit(1)).alias("f")).where("f > 1").select("half")
+    entries = kept(entries.join(repeated, "half").drop("half").join(classes.select("id", "n"), "id"))
+    several = entries.groupBy("token").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
+    entries = kept(entries.join(several, "token"))
     levels = range(1, MOST_MATCHES + 1)
     costs = entries.groupBy("id").agg(F.first("n").alias("n"), *(
         F.sum(F.when(F.col("level") <= k, F.col("f") - 1).otherwise(0)).alias(f"c{k}")
@@ -182,11 +188,11 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sets = kept(shingle_sets(texts, width, percent))
     same = ["n", "s1", "s2"]
     classes = kept(sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id")))
-    entries = prefix_entries(sets.join(classes, [*same, "id"], "left_semi"), percent)
+    entries = prefix_entries(sets, classes, percent)
     groups = components(candidate_links(entries, percent))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     members = tiled(groups.join(sizes, "root"), "root", F.col("size"), "node", BLOCK)
-    wanted = texts.join(groups.select(F.col("node").alias("id")), "id", "left_semi")
+    wanted = only_ids(texts, groups.select(F.col("node").alias("id")))
     rows = members.select("tile", F.col("node").alias("id")).join(full_sets(wanted, width), "id")
 
     def similar(shared: np.ndarray, _: dict[str, np.ndarray]) -> np.ndarray:
