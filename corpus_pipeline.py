@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare.llm import contamination, ngram_join, pieces, queries, surrogates, toxicity
+from aerofare.llm.graph import only_ids
 from aerofare.session import scratch_path
 
 
@@ -22,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar texts."""
     groups = ngram_join.similar_texts(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("id"))
+    return only_ids(docs.withColumn("id", F.col("doc_id")), others, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
