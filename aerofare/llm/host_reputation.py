@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerofare.llm.graph import kept
+
 #: Second-level names under which country registries hand out domains, as in example.co.uk.
 SHARED_SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
@@ -67,9 +69,9 @@ def host_posteriors(pages: DataFrame) -> DataFrame:
     Returns host, n (labelled pages), alpha and beta. A host without labelled pages gets its prior.
     """
     domain, suffix = domain_and_suffix(F.col("host"))
-    hosts = pages.groupBy("host").agg(
+    hosts = kept(pages.groupBy("host").agg(
         F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")
-    ).withColumns({"domain": domain, "suffix": suffix})
+    ).withColumns({"domain": domain, "suffix": suffix}))
     count = lambda rows, *keys: rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     domains = count(hosts, "domain", "suffix")
     suffixes = count(domains, "suffix")

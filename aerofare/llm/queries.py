@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofare.llm import (contamination, embedding_dedup, hilbert, host_reputation, ngram_join, pieces,
-                          surrogates, toxicity)
+from aerofare.llm import (contamination, embedding_dedup, hilbert, host_reputation, ngram_join, passages,
+                          pieces, surrogates, toxicity)
 from aerofare.sources.tables import table_path
 
 #: Sites that are allowed or blocked whatever their reputation: verdict, host, start of the path.
@@ -50,6 +50,11 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, read(spark, root, "labels")).drop("text")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty or more words that documents share, with small changes allowed."""
+    return passages.shared_passages(read(spark, root, "documents"))
+
+
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by site rules and by its host's share of good pages.
 
