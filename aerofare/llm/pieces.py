@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Words kept per worker process, and the longest word that is kept.
-WORDS_KEPT, LONGEST_KEPT = 1_000_000, 40
+WORDS_KEPT, LONGEST_KEPT = 1_200_000, 40
 _LATIN = "a-zA-ZÀ-ɏ"
 #: Ways to cut a text into words, the finer first. A way is right if no piece has a cut inside.
 _CUTS = (re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"),
@@ -189,8 +189,11 @@ def _encoder(path: str):
 
 def _decoder(path: str):
     def decode(ids: pa.Array) -> pa.Array:
-        pieces = load(path)
-        return pa.array([None if i is None else pieces.decode(i) for i in ids.to_pylist()], pa.string())
+        pieces, values = load(path), ids.flatten().to_numpy()
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+        # A row at a time: Python numbers take ten times the room of the array.
+        found = [pieces.decode(part.tolist()) for part in np.split(values, ends[:-1])]
+        return pa.array(found, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(decode, "string").asNondeterministic()
 
