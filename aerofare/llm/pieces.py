@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Words kept per worker process, and the longest word that is kept.
-WORDS_KEPT, LONGEST_KEPT = 1_200_000, 40
+WORDS_KEPT, LONGEST_KEPT = 500_000, 40
 _LATIN = "a-zA-ZÀ-ɏ"
 #: Ways to cut a text into words, the finer first. A way is right if no piece has a cut inside.
 _CUTS = (re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"),
