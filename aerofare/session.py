@@ -9,6 +9,7 @@ deployment.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -41,8 +42,9 @@ def build_session(app_name: str = "aerofare", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always read from the session. Only when
-    it is unset (a local run or a test) is a fresh local folder created and registered.
+    On a cluster this setting names shared storage and is always read from the session; without
+    it a cluster session can't share intermediate tables, which is an error. A local session
+    without it gets a fresh local folder.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_KEY, None)
@@ -50,10 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="aerofare-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered is None:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerofare-ckpt-"))
+        registered = spark.sparkContext.getCheckpointDir()
+    return registered.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -78,10 +83,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[tuple[int, str]] = set()
 
 

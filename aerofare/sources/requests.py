@@ -65,14 +65,23 @@ def number_field(v: Column, name: str) -> Column:
 def decode_bodies(df: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Add the eight typed request fields and a ``corrupt`` flag decoded from ``body``.
 
-    A body that is not a JSON object (NULL, truncated, an array, a bare value) is corrupt and all
+    A body that is not a JSON object (NULL, truncated, an array, a bare value, or an object
+    with more text after it) is corrupt and all
     fields are NULL. Keys are matched exactly; extra keys are ignored; a missing key or JSON null
     is NULL.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != body]
-    parsed = df.select(*keep, F.try_parse_json(F.col(body)).alias("_v"))
+    text = F.col(body)
+    parsed = df.select(
+        *keep, F.try_parse_json(text).alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_in_array"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).alias("_in_object"))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    # The parser stops after the first value. Text that follows it breaks one of the two wrapped
+    # forms, or gives the array a second element.
+    alone = (F.col("_in_array").isNotNull() & F.col("_in_object").isNotNull()
+             & F.try_variant_get("_in_array", "$[1]", "variant").isNull())
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & alone, F.lit(False))
     fields = []
     for f in schemas.REQUEST_FIELDS_SCHEMA.fields:
         if f.name in TEXT_FIELDS:

@@ -7,11 +7,10 @@ set, and the odd-rows copy (nulls, repeated rows, repeated keys) sits beside the
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from aerofare.session import build_session
+from aerofare.session import build_session, checkpoint_root
 
 
 def _data_dir() -> str:
@@ -30,10 +29,7 @@ def data_dir() -> str:
 def spark():
     session = build_session("aerofare-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="aerofare-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+    checkpoint_root(session)
     yield session
     session.stop()
 

@@ -107,3 +107,14 @@ def test_quota_numbering_survives_one_huge_burst(spark):
     assert [s for s, _ in hot] == list(range(1, 5001))
     assert [i for _, i in hot] == list(range(5000))
     assert sum(r.over_quota for r in out if r.caller == "user:hot") == 4990
+
+
+def test_text_after_the_object_makes_a_body_corrupt(spark):
+    """Made-up bodies: only the first two are one JSON object and nothing else."""
+    from aerofare.sources.requests import decode_bodies
+
+    bodies = ['{"Airline":"A"}', ' {"Airline":"A"}\n', '{"Airline":"A"} xyz', '{"Airline":"A"}{"b":1}',
+              '{"Airline":"A"},{"b":1}', '{"Airline":"A"},null', '{"Airline":"A"}],[', '{"Airline":"A"}}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    got = [r.corrupt for r in decode_bodies(df).orderBy("i").collect()]
+    assert got == [False, False] + [True] * 6
