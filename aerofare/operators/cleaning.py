@@ -130,23 +130,30 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None, order_col: str = "
     return out.select(order_col, *keys, *([count_col] if count_col else []))
 
 
-def dedup_fares(parsed: DataFrame) -> DataFrame:
-    """Accepted parsed fares with repeats collapsed, keeping the first row and counting copies.
+def itineraries(parsed: DataFrame) -> DataFrame:
+    """Parsed fares with repeats collapsed: the first row, its ``copies``, and whether ``rejected``.
 
-    Every parsed row is grouped, rejected ones included, and rejected groups are dropped after
-    the aggregate. That is exact, because a row is rejected exactly when one of the grouping
+    Every parsed row is grouped, rejected ones included. That is exact, because a row is rejected exactly when one of the grouping
     columns journey_date, Dep_hour, Arrival_hour or Duration_mins is NULL, so a group is wholly
-    accepted or wholly rejected. Filtering on an aggregate result also keeps the optimizer from
-    pushing the parse-derived predicate down into the scan, where it would run before the rows
-    are spread over tasks and then run a second time for the projection.
+    accepted or wholly rejected.
     """
     keys = schemas.DEDUP_COLUMNS
     grouped = parsed.groupBy(*keys).agg(
         F.min("row_id").alias("row_id"),
         F.count(F.lit(1)).alias("copies"),
-        F.max(F.col("reject_reason").isNotNull()).alias("_rejected"),
+        F.max(F.col("reject_reason").isNotNull()).alias("rejected"),
     )
-    return grouped.filter(~F.col("_rejected")).select("row_id", *keys, "copies")
+    return grouped.select("row_id", *keys, "copies", "rejected")
+
+
+def dedup_fares(parsed: DataFrame) -> DataFrame:
+    """Accepted parsed fares with repeats collapsed, keeping the first row and counting copies.
+
+    Filtering on an aggregate result keeps the optimizer from pushing the parse-derived predicate
+    down into the scan, where it would run before the rows are spread over tasks and then run a
+    second time for the projection.
+    """
+    return itineraries(parsed).filter(~F.col("rejected")).drop("rejected")
 
 
 def mode_value(df: DataFrame, col: str, alias: str = "mode") -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from aerofare.operators.joins import attach
+from pyspark.sql import types as T
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -136,7 +137,7 @@ def grouped_density(df: DataFrame, col: str, by: str, points: int = 100,
         .withColumn("hi", F.col("b") + extend * F.col("h"))
     )
     distinct = values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-    joined = attach(distinct, stats, ["g"]).select(
+    joined = distinct.join(stats, "g").select(
         "g", "v", "c", "n", "h", "lo", "hi",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
     gx = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)
@@ -188,15 +189,13 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], include_all: bool = Tr
              F.col("_q")[2].alias("q3"))
     quart = quart.withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
-    # One row per group value, used twice below: computed once.
-    quart = quart.cache()
     v = F.col("_v")
-    whiskers = attach(long, quart.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
+    whiskers = long.join(quart.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
         F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
     )
-    return attach(whiskers, quart, keys).select(
+    return whiskers.join(quart, keys).select(
         *keys, "rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
@@ -212,28 +211,15 @@ def mean_with_interval(df: DataFrame, col: str, by: Sequence[str], z: float = 1.
                       F.when(ok, F.col("mean") + half).alias("hi"))
 
 
-# Cumulative probabilities of Poisson(1) at k = 0..11, used to draw resampling weights.
-_POISSON1_CDF = [
-    sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(12)
-]
-
-
-def _poisson1(u: Column) -> Column:
-    out = F.when(u < _POISSON1_CDF[0], F.lit(0))
-    for k in range(1, len(_POISSON1_CDF)):
-        out = out.when(u < _POISSON1_CDF[k], F.lit(k))
-    return out.otherwise(F.lit(len(_POISSON1_CDF)))
-
-
-def _unit(*cols: Column) -> Column:
-    """A uniform draw in (0, 1) from a 64-bit hash of the given columns."""
-    h = F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1))
-    return (h + 0.5) / float(1 << 53)
+def _resampling_weights(replicates: int):
+    """A column function: one Poisson(count) draw per replicate, fixed by the row's key."""
 
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def weights(key: pd.Series, count: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng(int(k) % (1 << 64)).poisson(c, replicates)
+                          for k, c in zip(key, count)])
 
-# Counts at or below this are resampled exactly (a sum of Poisson(1) draws, one per copy); above
-# it the Poisson(c) draw uses its normal approximation, whose error is far below the bootstrap's.
-EXACT_POISSON_LIMIT = 30
+    return weights
 
 
 def bootstrap_interval(df: DataFrame, col: str, by: Sequence[str], replicates: int = 200,
@@ -242,30 +228,18 @@ def bootstrap_interval(df: DataFrame, col: str, by: Sequence[str], replicates: i
 
     In the Poisson bootstrap every row gets an independent Poisson(1) weight per replicate; the
     c rows sharing a value in a group therefore carry a Poisson(c) weight together. The rows are
-    first counted per (group, value), which collapses repeated fares, and each replicate draws
-    one Poisson(c) weight per distinct value from a hash of (seed, replicate, group, value), so
+    first counted per (group, value), which collapses repeated fares, and each distinct value
+    draws its Poisson(c) weights from a generator seeded with a hash of (seed, group, value). So
     the work grows with distinct values times replicates, not rows times replicates, and results
-    do not depend on partitioning. Counts up to ``EXACT_POISSON_LIMIT`` are drawn exactly as sums
-    of Poisson(1) draws; larger ones use the normal approximation. The interval is the
-    (1-level)/2 and (1+level)/2 quantiles of the replicate means.
+    do not depend on partitioning. The weights are summed per replicate before the shuffle. The
+    interval is the (1-level)/2 and (1+level)/2 quantiles of the replicate means.
     """
     long = stack_groupings(df, by, col)
     keys = ["grouping", "group_value"]
     counts = long.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    reps = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b"))
-    ident = [F.lit(seed), F.col("_b"), F.col("grouping"), F.col("group_value"), F.col("_v")]
-    # Small counts: one Poisson(1) draw per copy, summed.
-    small = reps.filter(F.col("_c") <= EXACT_POISSON_LIMIT).select(
-        *keys, "_v", "_b", F.explode(F.sequence(F.lit(1), F.col("_c"))).alias("_j"))
-    small_w = small.groupBy(*keys, "_v", "_b").agg(
-        F.sum(_poisson1(_unit(*ident, F.col("_j")))).alias("_w"))
-    # Large counts: Poisson(c) ~ Normal(c, c), drawn with Box-Muller from two hashed uniforms.
-    z = F.sqrt(-2 * F.log(_unit(*ident, F.lit("a")))) * F.cos(
-        2 * math.pi * _unit(*ident, F.lit("b")))
-    large_w = reps.filter(F.col("_c") > EXACT_POISSON_LIMIT).select(
-        *keys, "_v", "_b",
-        F.greatest(F.round(F.col("_c") + F.sqrt(F.col("_c")) * z), F.lit(0.0)).alias("_w"))
-    weights = small_w.unionByName(large_w)
+    drawn = counts.withColumn(
+        "_ws", _resampling_weights(replicates)(F.xxhash64(F.lit(seed), *keys, "_v"), F.col("_c")))
+    weights = drawn.select(*keys, "_v", F.posexplode("_ws").alias("_b", "_w"))
     sums = weights.groupBy(*keys, "_b").agg(
         F.sum(F.col("_w") * F.col("_v")).alias("_sx"), F.sum("_w").alias("_sw"))
     means = sums.filter(F.col("_sw") > 0).select(*keys, (F.col("_sx") / F.col("_sw")).alias("_m"))

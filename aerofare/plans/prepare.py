@@ -31,70 +31,53 @@ PREPARED_COLUMNS = [
 
 @dataclass
 class PreparedFares:
-    """Every intermediate a preparation run exposes, all lazy DataFrames."""
+    """What a preparation derives from the stored itineraries, all lazy DataFrames."""
 
-    raw: DataFrame
-    parsed: DataFrame
-    rejects: DataFrame
+    itineraries: DataFrame
     deduplicated: DataFrame
     mode_stops: DataFrame
-    imputed: DataFrame
     fences: DataFrame
     prepared: DataFrame
 
 
-def prepare(raw: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
+def prepare(itineraries: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
             accuracy: int | None = None) -> PreparedFares:
-    parsed = cleaning.parse_fares(raw)
-    rejects = cleaning.fare_rejects(raw)
-    dedup_counted = cleaning.dedup_fares(parsed)
-    dedup = dedup_counted.drop("copies")
-    # Both learned scalars come from one aggregate over the deduplicated rows: imputing stops
-    # does not change prices, so the log-price quartiles can be taken before imputation. The
-    # aggregate reads every column of the deduplication (row_id, copies), so its plan is the very
-    # plan the rows use and adaptive execution can run that shuffle once for both.
-    log_price = F.log1p(F.col("Price").cast("double"))
-    if accuracy:
-        quartiles = F.percentile_approx(log_price, [0.25, 0.75], accuracy)
-    else:
-        quartiles = F.percentile(log_price, F.array(F.lit(0.25), F.lit(0.75)))
-    scalars = dedup_counted.agg(
-        F.mode("Total_Stops", deterministic=True).alias("mode_stops"),
-        quartiles.alias("_q"),
-        F.count("row_id").alias("_rows"),
-        F.sum("copies").alias("_copies"),
-    )
-    mode = scalars.select("mode_stops")
-    fences = scalars.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")).select(
-        "q1", "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
-    # The mode and both fences travel as one struct-valued scalar subquery, run once.
-    learned = scalars.select(F.struct(
-        F.col("mode_stops"),
-        (F.col("_q")[0] - 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
-        (F.col("_q")[1] + 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"),
-    )).scalar()
-    imputed = dedup_counted.withColumn(
-        "Total_Stops", F.coalesce(F.col("Total_Stops"), learned["mode_stops"]))
-    logged = cleaning.log_price(imputed)
-    lower, upper = learned["lower"], learned["upper"]
-    # One predicate that also reads the aggregate's copy count, so it stays above the
-    # deduplication instead of being pushed below it onto the grouping column.
-    inside = F.when(F.col("copies") > 0, F.col("Price").between(lower, upper)).otherwise(False)
-    trimmed = logged.filter(inside).drop("copies")
-    imputed = imputed.drop("copies")
+    """Learn the stop mode and the fences from ``cleaning.itineraries`` and apply them.
+
+    The itineraries are read several times, so they should be a stored table.
+    """
+    dedup = itineraries.filter(~F.col("rejected")).drop("rejected")
+    # Imputing stops does not change prices, so the quartiles can be taken before imputation.
+    mode = cleaning.mode_value(dedup, "Total_Stops", "mode_stops")
+    logged = cleaning.log_price(dedup)
+    fences = cleaning.quartile_fences(logged, "Price", accuracy=accuracy)
+    lower, upper = cleaning.fence_values(fences)
+    trimmed = logged.filter(F.col("Price").between(lower, upper)).withColumn(
+        "Total_Stops", F.coalesce("Total_Stops", mode.scalar()))
     prepared = features.derive_fare_features(trimmed, rules).select(*PREPARED_COLUMNS)
-    return PreparedFares(raw, parsed, rejects, dedup, mode, imputed, fences, prepared)
+    return PreparedFares(itineraries, dedup, mode, fences, prepared)
 
 
 def prepare_fares_frame(raw: DataFrame) -> DataFrame:
-    """The prepared fare table of a raw fare table (lazy)."""
-    return prepare(raw).prepared
+    """The prepared fare table of a raw fare table, whose itineraries are stored on the way."""
+    folder = scratch_path(raw.sparkSession, "itineraries")
+    cleaning.itineraries(cleaning.parse_fares(raw)).write.parquet(folder)
+    return prepare(raw.sparkSession.read.parquet(folder)).prepared
 
 
 # Bump when the preparation changes, so existing snapshots are not reused.
-PREPARATION_VERSION = "prepared-fares/1"
+PREPARATION_VERSION = "prepared-fares/2"
+
+
+def stored_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct parsed itineraries of the ``fares`` table under ``root``.
+
+    Parsing and deduplication are the heavy part of preparation. Their result is materialised once
+    per state of the input table (see ``sources.snapshots``); all that follows reads it.
+    """
+    return snapshots.materialized(
+        spark, "itineraries", [tables.table_path(root, "fares")], PREPARATION_VERSION,
+        lambda: cleaning.itineraries(cleaning.parse_fares(tables.read_fares(spark, root))))
 
 
 def prepared_fares(spark: SparkSession, root: str) -> DataFrame:
@@ -105,58 +88,43 @@ def prepared_fares(spark: SparkSession, root: str) -> DataFrame:
     """
     return snapshots.materialized(
         spark, "prepared-fares", [tables.table_path(root, "fares")], PREPARATION_VERSION,
-        lambda: prepare_fares_frame(tables.read_fares(spark, root)))
+        lambda: prepare(stored_itineraries(spark, root)).prepared)
 
 
 def stage_counts(p: PreparedFares) -> DataFrame:
-    """One row of counts after each preparation stage.
-
-    Two aggregates do all the counting, one over the parsed rows and one over the deduplicated
-    rows (with the fences as a scalar subquery); each is used as a single struct-valued scalar
-    subquery, so it runs once however many of its fields are read.
-    """
-    spark = p.raw.sparkSession
-    parsed = p.parsed.agg(F.struct(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    )).scalar()
+    """One row of counts after each preparation stage, from one pass over the itineraries."""
     lower, upper = cleaning.fence_values(p.fences)
     x = F.log1p(F.col("Price").cast("double"))
-    dedup = p.deduplicated.agg(F.struct(
-        F.count(F.lit(1)).alias("after_dedup"),
-        F.count_if(F.col("Total_Stops").isNull()).alias("stops_filled"),
-        F.count_if(F.col("Price").isNull()).alias("null_price"),
-        F.count_if((x < lower) | (x > upper)).alias("outliers"),
-        F.count_if(x.between(lower, upper)).alias("prepared_rows"),
-    )).scalar()
-    return spark.range(1).select(
-        parsed["raw_rows"].alias("raw_rows"),
-        parsed["rejected"].alias("rejected"),
-        (parsed["raw_rows"] - parsed["rejected"]).alias("accepted"),
-        dedup["after_dedup"].alias("after_dedup"),
-        dedup["stops_filled"].alias("stops_filled"),
-        dedup["null_price"].alias("null_price"),
-        dedup["outliers"].alias("outliers"),
-        dedup["prepared_rows"].alias("prepared_rows"),
+    rejected, kept = F.col("rejected"), ~F.col("rejected")
+    zero = F.lit(0).cast("bigint")
+    counts = p.itineraries.agg(
+        F.coalesce(F.sum("copies"), zero).alias("raw_rows"),
+        F.coalesce(F.sum(F.when(rejected, F.col("copies"))), zero).alias("rejected"),
+        F.count_if(kept).alias("after_dedup"),
+        F.count_if(kept & F.col("Total_Stops").isNull()).alias("stops_filled"),
+        F.count_if(kept & F.col("Price").isNull()).alias("null_price"),
+        F.count_if(kept & ((x < lower) | (x > upper))).alias("outliers"),
+        F.count_if(kept & x.between(lower, upper)).alias("prepared_rows"),
     )
+    return counts.select("raw_rows", "rejected", (F.col("raw_rows") - F.col("rejected")).alias("accepted"),
+                         "after_dedup", "stops_filled", "null_price", "outliers", "prepared_rows")
 
 
 def run_prepare_fares(spark: SparkSession, root: str, output: str) -> dict:
     """The preparation job: read raw fares, write the quarantine and the prepared table, report.
 
     Writes ``rejects/`` (raw values and reasons) and ``prepared/`` as Parquet under ``output``
-    and ``report.json`` with the stage counts, the imputed stop count and the two price fences.
-    The written prepared table is what later jobs read, which also cuts the lineage here.
+    and ``report`` with the stage counts, the imputed stop count and the two price fences. The
+    raw table is parsed once for the rejects and once for everything else.
     """
-    p = prepare(tables.read_fares(spark, root))
-    p.rejects.write.mode("overwrite").parquet(f"{output}/rejects")
+    p = prepare(stored_itineraries(spark, root))
+    cleaning.fare_rejects(tables.read_fares(spark, root)).write.mode("overwrite").parquet(
+        f"{output}/rejects")
     p.prepared.write.mode("overwrite").parquet(f"{output}/prepared")
-    counts = stage_counts(p).first().asDict()
-    fences = p.fences.first().asDict()
-    report = dict(counts)
-    report["mode_stops"] = p.mode_stops.first()["mode_stops"]
-    report.update({"q1": fences["q1"], "q3": fences["q3"], "lower_fence": fences["lower"],
-                   "upper_fence": fences["upper"]})
+    fences = p.fences.first()
+    report = stage_counts(p).first().asDict() | {
+        "mode_stops": p.mode_stops.first()["mode_stops"], "q1": fences.q1, "q3": fences.q3,
+        "lower_fence": fences.lower, "upper_fence": fences.upper}
     spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{output}/report")
     return report
@@ -185,9 +153,14 @@ def dedup_fares(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.dedup_fares(cleaning.parse_fares(tables.read_fares(spark, root)))
 
 
+def _deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of ``dedup_fares`` from the stored itineraries."""
+    return prepare(stored_itineraries(spark, root)).deduplicated
+
+
 def impute_stops(spark: SparkSession, root: str) -> DataFrame:
     """The stop-count mode of deduplicated fares and how many missing counts it fills."""
-    dedup = dedup_fares(spark, root)
+    dedup = _deduplicated(spark, root)
     mode = cleaning.mode_value(dedup, "Total_Stops", "mode_stops")
     filled = dedup.agg(F.count_if(F.col("Total_Stops").isNull()).alias("filled_rows"))
     imputed = dedup.withColumn("Total_Stops", F.coalesce(F.col("Total_Stops"), mode.scalar()))
@@ -215,7 +188,7 @@ def _fence_report(dedup: DataFrame, accuracy: int | None = None) -> DataFrame:
 
 def price_fences(spark: SparkSession, root: str) -> DataFrame:
     """Exact interquartile fences on log price and the count of fares strictly outside them."""
-    return _fence_report(dedup_fares(spark, root))
+    return _fence_report(_deduplicated(spark, root))
 
 
 def approx_price_fences(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -224,13 +197,13 @@ def approx_price_fences(spark: SparkSession, root: str, accuracy: int = 10000) -
     With ``accuracy`` 10,000 the sketch's rank error is at most n/10,000, inside the 0.001*n the
     fences need; the sketch is merged map-side, so memory does not grow with the rows.
     """
-    logged = cleaning.log_price(dedup_fares(spark, root))
+    logged = cleaning.log_price(_deduplicated(spark, root))
     return cleaning.quartile_fences(logged, "Price", accuracy=accuracy)
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated fares whose log price lies strictly outside the fences, and on which side."""
-    dedup = dedup_fares(spark, root)
+    dedup = _deduplicated(spark, root)
     logged = dedup.select("row_id", "Airline", "Price").withColumn(
         "log_price", F.log1p(F.col("Price").cast("double")))
     fences = cleaning.quartile_fences(logged, "log_price")
@@ -247,14 +220,14 @@ def fare_features(spark: SparkSession, root: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which parsed columns (the journey year included) hold at most one distinct value."""
-    dedup = dedup_fares(spark, root).withColumn("journey_year", F.year("journey_date"))
+    dedup = _deduplicated(spark, root).withColumn("journey_year", F.year("journey_date"))
     cols = ["Airline", "journey_year", "Source", "Destination", "Total_Stops", "Price",
             "Dep_hour", "Dep_minute", "Arrival_hour", "Arrival_minute", "Duration_mins"]
     return cleaning.constant_columns(dedup, cols)
 
 
 def prepare_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    return stage_counts(prepare(tables.read_fares(spark, root)))
+    return stage_counts(prepare(stored_itineraries(spark, root)))
 
 
 def prepare_fares(spark: SparkSession, root: str) -> DataFrame:
@@ -264,8 +237,6 @@ def prepare_fares(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/prepared")
 
 
-
-
 # --- the same stages in SQL (DuckDB dialect) over the ``fares`` view, used by the tests ---
 # Written independently of the DataFrame code above and used by the tests to check it.
 

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofare import schemas
+from aerofare.operators.ordering import number_rows
 from aerofare.session import path_exists, ship_package
+from aerofare.sources.tables import table_path
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -191,3 +193,12 @@ def ingest_workbooks(spark: SparkSession, folder: str,
         [T.StructField("workbook", T.StringType()), T.StructField("sheet_row", T.IntegerType())]
         + [T.StructField(f.name, f.dataType, True) for f in schema.fields])
     return spread.mapInPandas(_decoder(schema), out_schema)
+
+
+def store_fares(spark: SparkSession, folder: str, root: str) -> None:
+    """Write the workbooks of ``folder`` as the ``fares`` table under ``root``.
+
+    Rows are numbered by file name and sheet row, so the same workbooks always give the same ids.
+    """
+    rows = number_rows(ingest_workbooks(spark, folder), ["workbook", "sheet_row"], "row_id")
+    rows.select(schemas.RAW_FARE_SCHEMA.names).write.parquet(table_path(root, "fares"))

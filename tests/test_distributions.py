@@ -74,6 +74,19 @@ def test_bootstrap_agrees_with_normal_interval_on_large_groups(spark, medium):
             assert abs((b.hi + b.lo) / 2 - n.mean) < 0.3 * width_n
 
 
+def test_bootstrap_treats_few_and_many_repeats_alike(spark):
+    # Both groups hold 2,000 rows, half zeros and half ones: once as repeats of two values, once
+    # spread over values that differ by next to nothing.
+    rows = [("repeated", float(i % 2)) for i in range(2000)]
+    rows += [("distinct", i % 2 + i * 1e-9) for i in range(2000)]
+    out = {r.group_value: r for r in D.bootstrap_interval(
+        spark.createDataFrame(rows, "g string, x double"), "x", ["g"], replicates=1000).collect()}
+    normal = 2 * 1.96 * 0.5 / 2000 ** 0.5
+    for r in out.values():
+        assert r.rows == 2000 and r.mean == pytest.approx(0.5, abs=1e-5)
+        assert r.hi - r.lo == pytest.approx(normal, rel=0.12)
+
+
 def test_auto_bins_takes_the_narrower_rule(spark):
     import math
 

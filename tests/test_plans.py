@@ -16,7 +16,7 @@ PLANS = [
     questions.route_price_stats,
     distributions.price_histogram, distributions.price_density,
     distributions.airline_price_density, distributions.box_stats,
-    distributions.mean_with_interval, distributions.bootstrap_price_interval,
+    distributions.mean_with_interval,
     distributions.duration_price_trend, distributions.scatter_bins,
     evaluation.regression_metrics, evaluation.cv_fold_metrics, evaluation.generalization_gap,
     evaluation.target_weights,
@@ -42,6 +42,12 @@ def test_batch_plans_stay_in_the_jvm_without_cross_joins(spark, small, fn):
     assert not [n for n in CROSS_NODES if n in text]
 
 
+def test_bootstrap_draws_in_arrow_batches_without_cross_joins(spark, small):
+    text = _plan_text(distributions.bootstrap_price_interval(spark, small))
+    assert {n for n in PYTHON_NODES if n in text} == {"ArrowEvalPython"}
+    assert not [n for n in CROSS_NODES if n in text]
+
+
 def test_question_scan_reads_only_needed_columns(spark, small):
     df = questions.airline_price_stats(spark, small)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n")

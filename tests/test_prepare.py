@@ -1,6 +1,11 @@
+import bisect
+import json
+import math
+
 import pytest
 
 from aerofare.plans import prepare as P
+from aerofare.session import scratch_path
 from tests.oracle import assert_same
 
 CASES = [
@@ -31,3 +36,26 @@ def test_drop_constant_columns_drops_only_constant_ones(spark):
     df = spark.createDataFrame([(1, 2025, "a"), (2, 2025, "b"), (3, None, "c")],
                                "id int, year int, label string")
     assert drop_constant_columns(df, ["year", "label"]).columns == ["id", "label"]
+
+
+def test_preparation_job_writes_its_quarantine_and_report(spark, odd):
+    out = scratch_path(spark, "prepare-job")
+    report = P.run_prepare_fares(spark, odd, out)
+    assert json.loads(spark.read.text(f"{out}/report").first().value) == report
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert_same(rejects, odd, P.FARE_REJECTS_SQL, ["row_id"])
+    assert rejects.count() == report["rejected"] > 0
+    assert spark.read.parquet(f"{out}/prepared").count() == report["prepared_rows"] > 0
+    fences = P.price_fences(spark, odd).first()
+    assert (report["q1"], report["q3"]) == (fences.q1, fences.q3)
+    assert report["mode_stops"] == P.impute_stops(spark, odd).first().mode_stops
+
+
+def test_approximate_fences_stay_within_their_rank_bound(spark, medium):
+    prices = sorted(math.log1p(r.Price) for r in P.dedup_fares(spark, medium).collect()
+                    if r.Price is not None)
+    found = P.approx_price_fences(spark, medium).first()
+    for share, value in ((0.25, found.q1), (0.75, found.q3)):
+        slack = 1 + 0.001 * len(prices)
+        below, upto = bisect.bisect_left(prices, value - 1e-9), bisect.bisect_right(prices, value + 1e-9)
+        assert below - slack <= share * len(prices) <= upto + slack
