@@ -169,12 +169,6 @@ def mode_value(df: DataFrame, col: str, alias: str = "mode") -> DataFrame:
     )
 
 
-def impute_mode(df: DataFrame, col: str) -> DataFrame:
-    """Fill NULLs of ``col`` with its most frequent value over ``df``."""
-    mode = mode_value(df, col, "_mode").scalar()
-    return df.withColumn(col, F.coalesce(F.col(col), mode))
-
-
 def log_price(df: DataFrame, col: str = "Price") -> DataFrame:
     """Replace the fare by ln(1 + fare)."""
     return df.withColumn(col, F.log1p(F.col(col).cast("double")))
@@ -213,12 +207,6 @@ def outside_fences(x: Column, fences: DataFrame) -> Column:
     return (x < lower) | (x > upper)
 
 
-def iqr_filter(df: DataFrame, col: str, fences: DataFrame) -> DataFrame:
-    """Keep rows whose value lies within the fences, inclusive; NULL values are dropped."""
-    lower, upper = fence_values(fences)
-    return df.filter(F.col(col).between(lower, upper))
-
-
 def constant_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Number of distinct non-null values per column and whether it is at most one.
 
