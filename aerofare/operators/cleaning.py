@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerofare import schemas
 from aerofare.functions import parsing
+from aerofare.operators.ordering import exact_quantiles
 
 REJECT_REASONS = ("date", "dep_time", "arrival_time", "duration")
 
@@ -133,9 +134,9 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None, order_col: str = "
 def itineraries(parsed: DataFrame) -> DataFrame:
     """Parsed fares with repeats collapsed: the first row, its ``copies``, and whether ``rejected``.
 
-    Every parsed row is grouped, rejected ones included. That is exact, because a row is rejected exactly when one of the grouping
-    columns journey_date, Dep_hour, Arrival_hour or Duration_mins is NULL, so a group is wholly
-    accepted or wholly rejected.
+    Every parsed row is grouped, rejected ones included. That is exact, because a row is rejected
+    exactly when one of the grouping columns journey_date, Dep_hour, Arrival_hour or Duration_mins
+    is NULL, so a group is wholly accepted or wholly rejected.
     """
     keys = schemas.DEDUP_COLUMNS
     grouped = parsed.groupBy(*keys).agg(
@@ -178,19 +179,16 @@ def quartile_fences(df: DataFrame, col: str, k: float = 1.5,
                     accuracy: int | None = None) -> DataFrame:
     """One row: q1, q3 and the fences q1 - k*IQR and q3 + k*IQR of the non-null values of ``col``.
 
-    Exact quartiles use linear interpolation between order statistics. Spark's exact percentile
-    keeps a value-to-count map per aggregation buffer and merges them after a partial aggregation,
-    so its memory grows with the number of distinct values, not rows. With ``accuracy`` set the
-    bounded-error sketch is used instead (rank error about 1/accuracy of the rows).
+    Exact quartiles use linear interpolation between order statistics and are found when this is
+    called. With ``accuracy`` set the bounded-error sketch is used instead (rank error about
+    1/accuracy of the rows).
     """
-    x = F.col(col)
     if accuracy:
-        qs = F.percentile_approx(x, [0.25, 0.75], accuracy)
+        quartiles = df.agg(F.percentile_approx(col, [0.25, 0.75], accuracy).alias("quantiles"))
     else:
-        qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
+        quartiles = exact_quantiles(df, col, [0.25, 0.75])
     return (
-        df.agg(qs.alias("_q"))
-        .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+        quartiles.select(F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
         .withColumn("lower", F.col("q1") - k * (F.col("q3") - F.col("q1")))
         .withColumn("upper", F.col("q3") + k * (F.col("q3") - F.col("q1")))
     )

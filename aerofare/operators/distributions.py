@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerofare.operators.ordering import exact_quantiles
+
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -46,13 +48,13 @@ def auto_bins(df: DataFrame, col: str) -> int:
     """
     x = F.col(col).cast("double")
     s = df.filter(F.col(col).isNotNull()).agg(
-        F.count(x).alias("n"), F.min(x).alias("a"), F.max(x).alias("b"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
+        F.count(x).alias("n"), F.min(x).alias("a"), F.max(x).alias("b")).first()
     if not s.n or s.a == s.b:
         return 1
     span = s.b - s.a
     widths = [span / (math.log2(s.n) + 1)]
-    iqr = s.q[1] - s.q[0]
+    q1, q3 = exact_quantiles(df, col, [0.25, 0.75]).first().quantiles
+    iqr = q3 - q1
     if iqr > 0:
         widths.append(2 * iqr * s.n ** (-1 / 3))
     return max(1, math.ceil(span / min(widths)))
@@ -178,19 +180,17 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], include_all: bool = Tr
     """
     long = stack_groupings(df, by, col, include_all)
     keys = ["grouping", "group_value"]
+    shares = [0.25, 0.5, 0.75]
     if accuracy:
-        quartiles = F.percentile_approx("_v", [0.25, 0.5, 0.75], accuracy)
+        quart = long.groupBy(*keys).agg(F.percentile_approx("_v", shares, accuracy).alias("quantiles"))
     else:
-        quartiles = F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    quart = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        quartiles.alias("_q"),
-    ).select(*keys, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"))
+        quart = exact_quantiles(long, "_v", shares, keys)
+    quart = quart.select(*keys, *(F.col("quantiles")[i].alias(n) for i, n in enumerate(["q1", "median", "q3"])))
     quart = quart.withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
     v = F.col("_v")
     whiskers = long.join(quart.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
         F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),

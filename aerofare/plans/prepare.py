@@ -31,7 +31,7 @@ PREPARED_COLUMNS = [
 
 @dataclass
 class PreparedFares:
-    """What a preparation derives from the stored itineraries, all lazy DataFrames."""
+    """What a preparation derives from the stored itineraries."""
 
     itineraries: DataFrame
     deduplicated: DataFrame
@@ -40,13 +40,17 @@ class PreparedFares:
     prepared: DataFrame
 
 
+def accepted(itineraries: DataFrame) -> DataFrame:
+    return itineraries.filter(~F.col("rejected")).drop("rejected")
+
+
 def prepare(itineraries: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
             accuracy: int | None = None) -> PreparedFares:
     """Learn the stop mode and the fences from ``cleaning.itineraries`` and apply them.
 
     The itineraries are read several times, so they should be a stored table.
     """
-    dedup = itineraries.filter(~F.col("rejected")).drop("rejected")
+    dedup = accepted(itineraries)
     # Imputing stops does not change prices, so the quartiles can be taken before imputation.
     mode = cleaning.mode_value(dedup, "Total_Stops", "mode_stops")
     logged = cleaning.log_price(dedup)
@@ -110,14 +114,20 @@ def stage_counts(p: PreparedFares) -> DataFrame:
                          "after_dedup", "stops_filled", "null_price", "outliers", "prepared_rows")
 
 
-def run_prepare_fares(spark: SparkSession, root: str, output: str) -> dict:
+def run_prepare_fares(spark: SparkSession, root: str, output: str, strict: bool = False) -> dict:
     """The preparation job: read raw fares, write the quarantine and the prepared table, report.
 
     Writes ``rejects/`` (raw values and reasons) and ``prepared/`` as Parquet under ``output``
     and ``report`` with the stage counts, the imputed stop count and the two price fences. The
-    raw table is parsed once for the rejects and once for everything else.
+    raw table is parsed once for the rejects and once for everything else. With ``strict`` a row
+    that does not parse stops the job before anything is written.
     """
-    p = prepare(stored_itineraries(spark, root))
+    itineraries = stored_itineraries(spark, root)
+    if strict:
+        bad = itineraries.filter("rejected").agg(F.sum("copies").alias("rows"), F.min("row_id").alias("first")).first()
+        if bad["rows"]:
+            raise ValueError(f"{bad['rows']} fare rows do not parse, the first is row {bad['first']}")
+    p = prepare(itineraries)
     cleaning.fare_rejects(tables.read_fares(spark, root)).write.mode("overwrite").parquet(
         f"{output}/rejects")
     p.prepared.write.mode("overwrite").parquet(f"{output}/prepared")
@@ -155,7 +165,7 @@ def dedup_fares(spark: SparkSession, root: str) -> DataFrame:
 
 def _deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The rows of ``dedup_fares`` from the stored itineraries."""
-    return prepare(stored_itineraries(spark, root)).deduplicated
+    return accepted(stored_itineraries(spark, root))
 
 
 def impute_stops(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare.operators import analytics as A
+from aerofare.operators.ordering import exact_quantiles
 from aerofare.plans.prepare import PREPARED_FARES_SQL, prepared_fares
 from aerofare.session import scratch_path
 
@@ -25,11 +26,9 @@ def describe(prepared: DataFrame, value: str = "Price", accuracy: int | None = N
 
     With ``accuracy`` the quartiles come from a mergeable sketch instead of exact interpolation.
     """
-    x = F.col(value)
-    if accuracy:
-        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-    else:
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    x, shares = F.col(value), [0.25, 0.5, 0.75]
+    q = (F.percentile_approx(x, shares, accuracy) if accuracy
+         else exact_quantiles(prepared, value, shares).scalar())
     stats = prepared.agg(
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
@@ -261,14 +260,21 @@ def busiest_path(spark: SparkSession, root: str) -> DataFrame:
     return answer_busiest_path(prepared_fares(spark, root))
 
 
-def run_fare_questions(prepared: DataFrame, output: str) -> DataFrame:
+def in_currency(prepared: DataFrame) -> DataFrame:
+    """Prepared fares with the price in currency units, for answers that aren't in log price."""
+    return prepared.withColumn("Price", F.expm1("Price"))
+
+
+def run_fare_questions(prepared: DataFrame, output: str, currency: bool = False) -> DataFrame:
     """Answer every question over one prepared table and write each answer under ``output``.
 
     The prepared table is read once per answer from wherever the caller materialised it (a
     written table, or a checkpoint), so the cleaning job is not re-run twenty-one times. Returns
-    an index of (question, rows, path).
+    an index of (question, rows, path). With ``currency`` prices are taken out of the logarithm
+    before they are aggregated.
     """
     spark = prepared.sparkSession
+    prepared = in_currency(prepared) if currency else prepared
     index = []
     for name, answer in ANSWERS.items():
         path = f"{output}/{name}"

@@ -7,8 +7,9 @@ from a missing key, with built-in expressions only and no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofare import schemas
 
@@ -94,14 +95,33 @@ def decode_bodies(df: DataFrame, body: str = "body", keep: list[str] | None = No
     return parsed.select(*keep, *fields, (~is_object).alias("corrupt"))
 
 
+def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests from files of JSON lines, in the columns of the request table.
+
+    A line is an object with the envelope fields and the request itself as the object ``body``,
+    which stays text until it is decoded. A line that isn't such an object is kept whole as the
+    body, under an id made from its text, so that validation reports it as corrupt.
+    """
+    names = schemas.REQUEST_ENVELOPE_SCHEMA.names
+    fields = T.StructType([*schemas.REQUEST_ENVELOPE_SCHEMA.fields, T.StructField("_line", T.StringType())])
+    lines = spark.read.schema(fields).option("columnNameOfCorruptRecord", "_line").json(folder)
+    broken = F.col("_line").isNotNull()
+    return lines.withColumns({
+        "request_id": F.when(broken, F.shiftrightunsigned(F.xxhash64("_line"), 1)).otherwise(F.col("request_id")),
+        "body": F.when(broken, F.concat(F.lit("unreadable: "), "_line")).otherwise(F.col("body")),
+    }).select(names)
+
+
 def first_deliveries(requests: DataFrame, key: str = "request_id",
                      order: str = "received_at") -> DataFrame:
     """One row per ``key``: the delivery with the smallest ``order`` (a redelivery is dropped).
 
-    A grouped ``min_by`` is combined map-side, so repeated deliveries collapse before the shuffle.
+    A delivery without ``order`` counts as the last. A grouped ``min_by`` is combined map-side, so
+    repeated deliveries collapse before the shuffle.
     """
     cols = [c for c in requests.columns if c != key]
-    best = requests.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r"))
+    best = requests.groupBy(key).agg(F.min_by(
+        F.struct(*cols), F.struct(F.col(order).isNull(), F.col(order))).alias("_r"))
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 

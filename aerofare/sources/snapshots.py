@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerofare.session import checkpoint_root, path_exists
 
@@ -43,17 +44,15 @@ def code_version() -> str:
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], version: str) -> str:
-    """A short hash of every file under ``paths`` (name, size, modification time) and the code."""
+    """A short hash of every file under ``paths`` (name, size, modification time) and the code.
+
+    The files are listed and hashed by Spark; their contents aren't read.
+    """
     h = hashlib.sha1(f"{version}|{code_version()}".encode())
     for path in paths:
-        p, fs = _hadoop_fs(spark, path)
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        entry = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+        h.update(str(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(entry)).first())).encode())
     return h.hexdigest()[:20]
 
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from aerofare.plans import prepare as P
-from aerofare.session import scratch_path
+from aerofare.session import path_exists, scratch_path
 from tests.oracle import assert_same
 
 CASES = [
@@ -59,3 +59,10 @@ def test_approximate_fences_stay_within_their_rank_bound(spark, medium):
         slack = 1 + 0.001 * len(prices)
         below, upto = bisect.bisect_left(prices, value - 1e-9), bisect.bisect_right(prices, value + 1e-9)
         assert below - slack <= share * len(prices) <= upto + slack
+
+
+def test_strict_preparation_stops_at_rows_that_do_not_parse(spark, odd):
+    out = scratch_path(spark, "strict-job")
+    with pytest.raises(ValueError, match="do not parse"):
+        P.run_prepare_fares(spark, odd, out, strict=True)
+    assert not path_exists(spark, out)

@@ -118,3 +118,20 @@ def test_text_after_the_object_makes_a_body_corrupt(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     got = [r.corrupt for r in decode_bodies(df).orderBy("i").collect()]
     assert got == [False, False] + [True] * 6
+
+
+def test_json_line_files_keep_every_line(spark):
+    from aerofare.session import scratch_path
+    from aerofare.sources.requests import read_request_files, read_requests as decode_requests
+
+    # Made up for the test: a good request, one with a number as text, and a cut-off line.
+    lines = ['{"request_id": 1, "request_time": "2026-01-01T10:00:00Z", "received_at": "2026-01-01T10:00:01Z", '
+             '"user_sub": "u1", "body": {"Airline": "IndiGo", "Total_Stops": "1", "Duration_mins": 95.5}}',
+             '{"request_id": 2, "client_ip": "10.0.0.1", "body": {"Dep_hour": 7}}',
+             '{"request_id": 3, "body": {"Airl']
+    folder = scratch_path(spark, "request-lines")
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(folder)
+    found = {r.request_id: r for r in decode_requests(read_request_files(spark, folder)).collect()}
+    assert len(found) == 3 and [r.corrupt for i, r in found.items() if i not in (1, 2)] == [True]
+    assert (found[1].Airline, found[1].Total_Stops, found[1].Duration_mins) == ("IndiGo", 1, 95.5)
+    assert found[2].Dep_hour == 7 and not found[2].corrupt
