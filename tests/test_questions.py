@@ -42,3 +42,10 @@ def test_fare_questions_writes_every_answer(spark, small):
     index = Q.fare_questions(spark, small).collect()
     assert {r.question for r in index} == set(Q.ANSWERS)
     assert all(r.rows >= 1 for r in index)
+
+
+def test_currency_answers_aggregate_fares_not_their_logarithms(spark):
+    from aerofare.plans.questions import answer_airline_mean_price, in_currency
+
+    fares = spark.sql("select 'IndiGo' Airline, log1p(price) Price from values (100D), (300D) as t(price)")
+    assert abs(answer_airline_mean_price(in_currency(fares)).first()["mean"] - 200) < 1e-6
