@@ -35,6 +35,11 @@ ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрс
 DIGITS = "0123456789"
 
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+#: Phone numbers in groups of any size: 8 to 15 digits after a plus sign, and 8 or more from a leading
+#: zero on that aren't a date. Numbers with +1 always have groups of three and four.
+_ABROAD = r"\+(?!1[ .-])\d(?:[ .-]?\d){7,14}"
+_NATIONAL = (r"(?<!\d[.,-])(?!\d\d[ .-]\d\d[ .-](?:19|20)\d\d(?!\d))(?:0\d{2,4}[ .-]\d{5}|"
+             r"0\d{1,4}(?:[ .-]\d{6,8}|(?:[ .-]\d{2,4}){3,4}|(?:[ .-]\d{3,4}){2}))")
 #: Each pattern first looks at one character, which most places of a text fail at once.
 PATTERNS = {
     "email": r"(?=[\w.+-])(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -42,7 +47,8 @@ PATTERNS = {
     "access_key": r"(?=A)(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)",
     "address": r"(?=\d)(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)",
     "card": r"(?=\d)(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\w)",
-    "phone": r"(?=[\d+(])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "phone": rf"(?=[\d+(])(?<!\w)(?:{_ABROAD}|{_NATIONAL}|"
+             r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4})(?!\w)",
     "number": r"(?=[\d+])(?<![\w.,-])(?:\d{3}-\d{2}-\d{4}|\+?\d{9,19})(?![\w]|[.,]\d)",
     "name": rf"(?=[A-ZА-Я])(?<![\w\p{{L}}])(?:{_NAMES})(?: \p{{Lu}}\p{{Ll}}+)?(?![\w\p{{L}}])",
 }
