@@ -16,17 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerofare.operators.ordering import number_rows
+from aerofare.operators.ordering import number_rows, running_total
 
 
-def as_number(column: str, kind: T.DataType) -> Column:
-    """A number in the order of the column's values: for text, its first six bytes."""
+def as_ordered(column: str, kind: T.DataType) -> Column:
+    """A number in the order of the column's values; text and other types stay whole, as strings."""
     if isinstance(kind, (T.NumericType, T.BooleanType)):
         return F.col(column).cast("double")
     if isinstance(kind, (T.DateType, T.TimestampType)):
         return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
-    front = F.rpad(F.hex(F.substring(F.col(column).cast("string").cast("binary"), 1, 6)), 12, "0")
-    return F.conv(front, 16, 10).cast("double")
+    return F.col(column).cast("string")
+
+
+def text_cuts(texts: DataFrame, classes: int) -> list[str]:
+    """Where classes of about equal numbers of rows begin among the sorted strings of ``_v``."""
+    counts = texts.where("_v is not null").groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = running_total(counts, ["_v"], "_n", "_upto")
+    place = F.floor((F.col("_upto") - F.col("_n")) * classes / counts.agg(F.sum("_n")).scalar())
+    return sorted((r.cut for r in counts.groupBy(place.alias("_class")).agg(F.min("_v").alias("cut")).collect()),
+                  key=str.encode)[1:]
 
 
 def hilbert_index(places: np.ndarray, bits: int) -> np.ndarray:
@@ -63,28 +71,33 @@ def curve_position(places: Sequence[Column], bits: int) -> Column:
     return F.arrow_udf(index, "long")(*places)
 
 
-def _class_of(number: Column, cuts: Column) -> Column:
-    """How many of the ascending ``cuts`` a number reaches."""
-    return F.size(F.filter(cuts, lambda cut: number >= cut))
+def _class_of(value: Column, cuts: Column) -> Column:
+    """How many of the ascending ``cuts`` a value reaches."""
+    return F.size(F.filter(cuts, lambda cut: value >= cut))
 
 
 def hilbert_order(rows: DataFrame, dimensions: Sequence[str], bits: int = 8) -> DataFrame:
     """Add ``curve``: each row's position on the Hilbert curve through ``dimensions``.
 
-    Class bounds are approximate quantiles of the whole table, at most 2**bits - 1 a dimension.
+    Class bounds are quantiles of the whole table, approximate ones for numbers, at most 2**bits - 1
+    a dimension.
     Nulls share the first class. Up to 62 // bits dimensions fit.
     """
     if not dimensions or len(dimensions) * bits > 62:
         raise ValueError("give at least one dimension, and at most 62 // bits")
     kinds = {f.name: f.dataType for f in rows.schema.fields}
-    numbers = {f"_d{i}": as_number(c, kinds[c]) for i, c in enumerate(dimensions)}
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    bounds = rows.select([c.alias(n) for n, c in numbers.items()]).agg(
-        *(F.percentile_approx(n, steps, 10_000).alias(n) for n in numbers)).first()
+    values = {c: as_ordered(c, kinds[c]) for c in dimensions}
+    texts = {c for c in dimensions if dict(rows.select(values[c].alias("_v")).dtypes)["_v"] == "string"}
+    numbers = [F.percentile_approx(values[c], steps, 10_000).alias(c) for c in values if c not in texts]
+    bounds = rows.agg(*numbers).first().asDict() if numbers else {}
     places = []
-    for name, number in numbers.items():
-        cuts = F.lit(sorted(set(bounds[name] or [])) or [0.0]).cast("array<double>")
-        places.append(F.coalesce(_class_of(number, cuts), F.lit(0)).cast("long"))
+    for name, value in values.items():
+        if name in texts:
+            cuts = F.array(*map(F.lit, text_cuts(rows.select(value.alias("_v")), 1 << bits))).cast("array<string>")
+        else:
+            cuts = F.lit(sorted(set(bounds[name] or [])) or [0.0]).cast("array<double>")
+        places.append(F.coalesce(_class_of(value, cuts), F.lit(0)).cast("long"))
     return rows.withColumn("curve", curve_position(places, bits))
 
 
