@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofare.llm import (contamination, embedding_dedup, hilbert, host_reputation, ngram_join, passages,
-                          pieces, surrogates, toxicity)
+from aerofare.llm import (byte_pairs, contamination, embedding_dedup, hilbert, host_reputation, ngram_join,
+                          passages, pieces, resampling, surrogates, toxicity)
 from aerofare.sources.tables import table_path
 
 #: Sites that are allowed or blocked whatever their reputation: verdict, host, start of the path.
@@ -95,3 +95,20 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
         "items", "passages")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn so that the draw resembles the benchmark's texts."""
+    found = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark").select("text"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def byte_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and the digest of the decoded text."""
+    docs = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = byte_pairs.decode(byte_pairs.encode(docs), text_column="decoded")
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return found.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
