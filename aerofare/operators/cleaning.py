@@ -105,6 +105,28 @@ def fare_rejects(raw: DataFrame) -> DataFrame:
     return keep_rows(parsed, F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+#: The raw column behind each reject reason.
+RAW_FIELDS = dict(zip(REJECT_REASONS, ["Date_of_Journey", "Dep_Time", "Arrival_Time", "Duration"]))
+
+
+def first_unreadable(raw: DataFrame) -> DataFrame:
+    """The row at which a strict preparation stops: one row, or none if every fare parses.
+
+    Dates are checked in all rows first, then departure times, arrival times and durations. Returns
+    the ``reason``, the ``row_id``, ``workbook`` and ``sheet_row`` of the lowest row id that has it, and
+    ``value``, its raw text. This is one minimum over (reason, row id), so the order of the rows and
+    their partitions play no part.
+    """
+    parsed = parse_fares(raw, keep=["workbook", "sheet_row", *RAW_FIELDS.values()])
+    reason = F.col("reject_reason")
+    place = F.array_position(F.array(*map(F.lit, REJECT_REASONS)), reason)
+    value = F.coalesce(*[F.when(reason == r, F.col(c)) for r, c in RAW_FIELDS.items()])
+    first = F.min(F.when(reason.isNotNull(), F.struct(
+        place.alias("place"), "row_id", reason.alias("reason"), "workbook", "sheet_row", value.alias("value"))))
+    return parsed.agg(first.alias("first")).filter("first IS NOT NULL").select(
+        *[F.col(f"first.{c}") for c in ("reason", "row_id", "workbook", "sheet_row", "value")])
+
+
 def duration_table(raw: DataFrame, col: str = "Duration") -> DataFrame:
     """Each distinct non-null duration text, how many rows carry it, and its minutes."""
     return (

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerofare.operators.ordering import exact_quantiles
+from aerofare.operators.ordering import exact_quantiles, quantiles_of_counts
+from aerofare.session import checkpoint_root
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -178,25 +179,54 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], include_all: bool = Tr
 
     Quartiles are exact (interpolated) unless ``accuracy`` asks for the mergeable sketch.
     """
+    keys, shares = ["grouping", "group_value"], [0.25, 0.5, 0.75]
     long = stack_groupings(df, by, col, include_all)
-    keys = ["grouping", "group_value"]
-    shares = [0.25, 0.5, 0.75]
+    counts = _level_counts(long)
     if accuracy:
         quart = long.groupBy(*keys).agg(F.percentile_approx("_v", shares, accuracy).alias("quantiles"))
     else:
-        quart = exact_quantiles(long, "_v", shares, keys)
+        quart = quantiles_of_counts(counts, "_v", "_n", shares, keys)
     quart = quart.select(*keys, *(F.col("quantiles")[i].alias(n) for i, n in enumerate(["q1", "median", "q3"])))
     quart = quart.withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
     v = F.col("_v")
-    whiskers = long.join(quart.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
+    outside = (v < F.col("_lo")) | (v > F.col("_hi"))
+    whiskers = counts.join(quart, keys).groupBy(*keys, "q1", "median", "q3").agg(
+        F.sum("_n").alias("rows"),
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
+        F.sum(F.when(outside, F.col("_n")).otherwise(0)).alias("outliers"),
     )
-    return whiskers.join(quart, keys).select(
-        *keys, "rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    return whiskers.select(*keys, "rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+
+
+def _level_counts(long: DataFrame) -> DataFrame:
+    """Rows per level and distinct value of a stacked frame, stored: several statistics read them."""
+    checkpoint_root(long.sparkSession)
+    return long.groupBy("grouping", "group_value", "_v").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+
+
+def level_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """Rows, mean, median and sample spread of a whole-number column, per level of each of ``by``.
+
+    All columns share one pass over ``df``: rows are first counted per level and distinct value, and
+    every statistic is taken from these counts. One more row, ('all', 'all'), covers all rows. The
+    spread is NULL for a single row. Rows with a NULL level are left out of that column's levels.
+    """
+    keys = ["grouping", "group_value"]
+    counts = _level_counts(stack_groupings(df, by, col, include_all=True))
+    medians = quantiles_of_counts(counts, "_v", "_n", [0.5], keys)
+    # Whole numbers add up exactly in decimals, so equal values have a spread of exactly 0.
+    exact = "decimal(38,0)"
+    n, v = F.col("_n").cast(exact), F.col("_v").cast(exact)
+    sums = counts.groupBy(*keys).agg(
+        F.sum("_n").alias("rows"), F.sum(n * v).cast(exact).alias("_s"), F.sum(n * v * v).cast(exact).alias("_q"))
+    rows = F.col("rows").cast("double")
+    apart = (F.col("_q") * F.col("rows").cast(exact) - F.col("_s") * F.col("_s")).cast("double")
+    spread = F.when(rows > 1, F.sqrt(apart / rows / (rows - 1)))
+    return sums.join(medians, keys).select(
+        *keys, "rows", (F.col("_s").cast("double") / rows).alias("mean"),
+        F.col("quantiles")[0].alias("median"), spread.alias("std"))
 
 
 def mean_with_interval(df: DataFrame, col: str, by: Sequence[str], z: float = 1.96) -> DataFrame:

@@ -58,14 +58,24 @@ def exact_quantiles(df: DataFrame, col: str, shares: Sequence[float],
                     keys: Sequence[str] = ()) -> DataFrame:
     """Interpolated quantiles of the non-null values of ``col``, as the array ``quantiles``.
 
-    One row, or one per group of ``keys`` (null keys are left out). Rows are counted per value and
-    the counts added up in sorted order; the value at a rank is then the smallest one whose running
-    count exceeds it. No task holds all distinct values.
+    One row, or one per group of ``keys`` (null keys are left out). Rows are counted per value; no
+    task holds all distinct values.
     """
-    keys = list(keys)
     counts = df.filter(F.col(col).isNotNull()).groupBy(
         *keys, F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    rows = running_total(counts, [*keys, "_v"], "_n", "_upto")
+    return quantiles_of_counts(counts, "_v", "_n", shares, keys)
+
+
+def quantiles_of_counts(counts: DataFrame, value: str, count: str, shares: Sequence[float],
+                        keys: Sequence[str] = ()) -> DataFrame:
+    """As ``exact_quantiles``, from distinct values per group and the number of rows that have each.
+
+    The counts are added up in sorted order; the value at a rank is then the smallest one whose
+    running count exceeds it.
+    """
+    keys = list(keys)
+    rows = running_total(counts.select(*keys, F.col(value).cast("double").alias("_v"), F.col(count).alias("_n")),
+                         [*keys, "_v"], "_n", "_upto")
     if keys:
         groups = rows.groupBy(*keys).agg(F.min(F.col("_upto") - F.col("_n")).alias("_start"),
                                          F.sum("_n").alias("_total"))

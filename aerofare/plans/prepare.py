@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare.functions import features as fx
@@ -29,6 +29,16 @@ PREPARED_COLUMNS = [
 ]
 
 
+class UnreadableFareError(ValueError):
+    """A strict preparation has met a fare that does not parse; ``row`` says where and what."""
+
+    def __init__(self, row: Row):
+        field = cleaning.RAW_FIELDS[row["reason"]]
+        super().__init__(f"{field} of fare row {row['row_id']} ({row['workbook']}, sheet row {row['sheet_row']}) "
+                         f"does not parse: {row['value']!r}")
+        self.row = row
+
+
 @dataclass
 class PreparedFares:
     """What a preparation derives from the stored itineraries."""
@@ -119,14 +129,13 @@ def run_prepare_fares(spark: SparkSession, root: str, output: str, strict: bool
 
     Writes ``rejects/`` (raw values and reasons) and ``prepared/`` as Parquet under ``output``
     and ``report`` with the stage counts, the imputed stop count and the two price fences. The
-    raw table is parsed once for the rejects and once for everything else. With ``strict`` a row
-    that does not parse stops the job before anything is written.
+    raw table is parsed once for the rejects and once for everything else. With ``strict`` the first
+    field that does not parse ends the job with an ``UnreadableFareError`` before anything is written.
     """
-    itineraries = stored_itineraries(spark, root)
     if strict:
-        bad = itineraries.filter("rejected").agg(F.sum("copies").alias("rows"), F.min("row_id").alias("first")).first()
-        if bad["rows"]:
-            raise ValueError(f"{bad['rows']} fare rows do not parse, the first is row {bad['first']}")
+        for row in cleaning.first_unreadable(tables.read_fares(spark, root)).collect():
+            raise UnreadableFareError(row)
+    itineraries = stored_itineraries(spark, root)
     p = prepare(itineraries)
     cleaning.fare_rejects(tables.read_fares(spark, root)).write.mode("overwrite").parquet(
         f"{output}/rejects")
@@ -247,6 +256,19 @@ def prepare_fares(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/prepared")
 
 
+def strict_preparation(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of a strict preparation: where it stopped and why, or how many rows it wrote."""
+    out = scratch_path(spark, "strict-preparation")
+    try:
+        run_prepare_fares(spark, root, out, strict=True)
+    except UnreadableFareError as error:
+        outcome = (True, *error.row, 0)
+    else:
+        outcome = (False, None, None, None, None, None, spark.read.parquet(f"{out}/prepared").count())
+    return spark.createDataFrame([outcome], "stopped boolean, reason string, row_id bigint, workbook string, "
+                                            "sheet_row int, value string, written_rows bigint")
+
+
 # --- the same stages in SQL (DuckDB dialect) over the ``fares`` view, used by the tests ---
 # Written independently of the DataFrame code above and used by the tests to check it.
 
@@ -435,3 +457,16 @@ SELECT (SELECT count(*) FROM fares) AS raw_rows,
        (SELECT outliers FROM ({PRICE_FENCES_SQL})) AS outliers,
        (SELECT count(*) FROM ({PREPARED_FARES_SQL})) AS prepared_rows
 """
+
+STRICT_PREPARATION_SQL = f"""
+WITH bad AS (
+  SELECT p.reject_reason AS reason, f.row_id, f.workbook, f.sheet_row,
+         CASE p.reject_reason WHEN 'date' THEN Date_of_Journey WHEN 'dep_time' THEN Dep_Time
+                              WHEN 'arrival_time' THEN Arrival_Time ELSE f.Duration END AS value
+  FROM fares f JOIN ({PARSED_FARES_SQL}) p ON f.row_id = p.row_id WHERE p.reject_reason IS NOT NULL
+  ORDER BY list_position(['date', 'dep_time', 'arrival_time', 'duration'], p.reject_reason), f.row_id
+  LIMIT 1)
+SELECT bad.row_id IS NOT NULL AS stopped, bad.reason, bad.row_id, bad.workbook, bad.sheet_row, bad.value,
+       CASE WHEN bad.row_id IS NULL THEN (SELECT count(*) FROM ({PREPARED_FARES_SQL})) ELSE 0 END AS written_rows
+FROM (SELECT 1) LEFT JOIN bad ON true
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare import schemas
-from aerofare.operators import cleaning, profiling
-from aerofare.plans.prepare import DEDUP_FARES_SQL
+from aerofare.operators import profiling
+from aerofare.plans.prepare import DEDUP_FARES_SQL, accepted, stored_itineraries
 from aerofare.plans.questions import describe
 from aerofare.sources import tables
 
@@ -35,7 +35,7 @@ def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
     """Repeated rows over the raw sheet columns, and over the parsed deduplication columns."""
     raw = tables.read_fares(spark, root)
     # Accepted rows minus their distinct rows, from the deduplication's copy counts.
-    dedup = cleaning.dedup_fares(cleaning.parse_fares(raw))
+    dedup = accepted(stored_itineraries(spark, root))
     parsed = dedup.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint")).scalar()
     return spark.range(1).select(
         profiling.repeat_count(raw, schemas.RAW_FARE_COLUMNS).alias("raw_repeats"),
@@ -49,7 +49,7 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def price_skewness(spark: SparkSession, root: str) -> DataFrame:
     """Sample skewness of deduplicated fares before and after the log transform."""
-    dedup = cleaning.dedup_fares(cleaning.parse_fares(tables.read_fares(spark, root)))
+    dedup = accepted(stored_itineraries(spark, root))
     price = dedup.filter(F.col("Price").isNotNull()).select(
         F.col("Price").cast("double").alias("v"), F.log1p(F.col("Price").cast("double")).alias("lv"))
     return price.agg(

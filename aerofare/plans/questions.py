@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare.operators import analytics as A
+from aerofare.operators.distributions import level_stats
 from aerofare.operators.ordering import exact_quantiles
 from aerofare.plans.prepare import PREPARED_FARES_SQL, prepared_fares
 from aerofare.session import scratch_path
@@ -265,6 +266,25 @@ def in_currency(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("Price", F.expm1("Price"))
 
 
+REPORT_COLUMNS = ["Airline", "Source", "Destination", "Total_Stops", "Dep_hour", "Dep_Session", "Arrival_hour",
+                  "Is_Long_Flight", "Day_of_Week", "is_weekend", "Month_of_Journey", "is_peak_season"]
+
+
+def currency_report(prepared: DataFrame) -> DataFrame:
+    """Fares in currency units per level of every question's column, and over all fares.
+
+    The figures are taken over the fares themselves: a mean of log prices turned back would be a
+    geometric mean. Every level is reported, whole numbers without a decimal point.
+    """
+    fares = prepared.withColumns({"Total_Stops": F.col("Total_Stops").cast("int"), "fare": F.round(F.expm1("Price"))})
+    return level_stats(fares, "fare", REPORT_COLUMNS).toDF(
+        "dimension", "level", "fares", "mean_fare", "median_fare", "std_fare")
+
+
+def fare_report_in_currency(spark: SparkSession, root: str) -> DataFrame:
+    return currency_report(prepared_fares(spark, root))
+
+
 def run_fare_questions(prepared: DataFrame, output: str, currency: bool = False) -> DataFrame:
     """Answer every question over one prepared table and write each answer under ``output``.
 
@@ -409,3 +429,11 @@ def route_price_stats(spark: SparkSession, root: str) -> DataFrame:
 ROUTE_PRICE_STATS_SQL = _ranked_sql(
     "Path", "count(*) AS rows, avg(Price) AS mean, quantile_cont(Price, 0.5) AS median, "
     "stddev_samp(Price) AS std", "rows DESC")
+
+FARE_REPORT_IN_CURRENCY_SQL = _P + " UNION ALL ".join(
+    f"""SELECT '{c}' AS dimension, CAST({v} AS VARCHAR) AS level, count(*) AS fares,
+       avg(round(exp(Price) - 1)) AS mean_fare, median(round(exp(Price) - 1)) AS median_fare,
+       stddev_samp(round(exp(Price) - 1)) AS std_fare
+FROM prepared WHERE {v} IS NOT NULL GROUP BY {v}"""
+    for c, v in [("all", "'all'"), *((c, "CAST(Total_Stops AS INTEGER)" if c == "Total_Stops" else c)
+                                     for c in REPORT_COLUMNS)])

@@ -72,3 +72,18 @@ def materialized(spark: SparkSession, name: str, inputs: Sequence[str], version:
                 raise RuntimeError(f"could not publish snapshot {tmp} as {final}")
             fs.delete(src, True)  # another job published the same snapshot first
     return spark.read.parquet(final)
+
+
+def bucketed(spark: SparkSession, name: str, inputs: Sequence[str], version: str, key: str, buckets: int,
+             build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` as a table stored in ``buckets`` by ``key``, for the current state of ``inputs``.
+
+    Two tables with equal buckets join on ``key`` without a shuffle. The table is registered in the
+    session's catalog under a name made from the state of its inputs, and written if that name is new
+    there. Its files lie under the checkpoint root.
+    """
+    table = f"{name}_{fingerprint(spark, inputs, f'{version}|{buckets}')}"
+    if not spark.catalog.tableExists(table):
+        path = f"{checkpoint_root(spark)}/buckets/{table}-{uuid.uuid4().hex[:8]}"
+        build().write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("ignore").saveAsTable(table)
+    return spark.table(table)

@@ -3,9 +3,12 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from aerofare.operators import cleaning
 from aerofare.plans import prepare as P
 from aerofare.session import path_exists, scratch_path
+from aerofare.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -20,6 +23,7 @@ CASES = [
     ("prepare_stage_counts", P.prepare_stage_counts, P.PREPARE_STAGE_COUNTS_SQL, None),
     ("prepared", P.prepared_fares, P.PREPARED_FARES_SQL, ["row_id"]),
     ("fare_rejects", P.fare_rejects, P.FARE_REJECTS_SQL, ["row_id"]),
+    ("strict_preparation", P.strict_preparation, P.STRICT_PREPARATION_SQL, None),
 ]
 
 
@@ -63,6 +67,35 @@ def test_approximate_fences_stay_within_their_rank_bound(spark, medium):
 
 def test_strict_preparation_stops_at_rows_that_do_not_parse(spark, odd):
     out = scratch_path(spark, "strict-job")
-    with pytest.raises(ValueError, match="do not parse"):
+    with pytest.raises(P.UnreadableFareError) as error:
         P.run_prepare_fares(spark, odd, out, strict=True)
+    row = error.value.row
+    assert str(row.row_id) in str(error.value) and repr(row.value) in str(error.value)
     assert not path_exists(spark, out)
+
+
+def test_strict_preparation_checks_dates_first_whatever_the_order(spark, small):
+    fares = tables.read_fares(spark, small).filter("row_id < 400")
+    good = cleaning.parse_fares(fares).filter("reject_reason IS NULL").select("row_id")
+    fares = fares.join(good, "row_id", "left_semi")
+    assert cleaning.first_unreadable(fares).collect() == []
+    low, middle, high = [r.row_id for r in good.orderBy("row_id").limit(3).collect()]
+    # Made-up faults: the lowest row has a bad duration, two others have bad dates.
+    broken = fares.withColumns({
+        "Duration": F.when(F.col("row_id") == low, "2h50m").otherwise(F.col("Duration")),
+        "Date_of_Journey": F.when(F.col("row_id") == middle, F.lit(None)).when(F.col("row_id") == high, "31/02/2025")
+        .otherwise(F.col("Date_of_Journey"))})
+    for order in ("row_id", "Price"):
+        found = cleaning.first_unreadable(broken.orderBy(order)).collect()
+        assert [(r.reason, r.row_id, r.value) for r in found] == [("date", middle, None)]
+    late = cleaning.first_unreadable(broken.filter(f"row_id NOT IN ({middle}, {high})")).first()
+    assert (late.reason, late.row_id, late.value) == ("duration", low, "2h50m")
+
+
+def test_strict_preparation_writes_the_table_if_all_rows_parse(spark, small):
+    root = scratch_path(spark, "good-fares")
+    fares = tables.read_fares(spark, small)
+    good = cleaning.parse_fares(fares).filter("reject_reason IS NULL").select("row_id")
+    fares.join(good, "row_id", "left_semi").write.parquet(f"{root}/fares.parquet")
+    outcome = P.strict_preparation(spark, root).first()
+    assert (outcome.stopped, outcome.reason, outcome.written_rows) == (False, None, P.prepared_fares(spark, small).count())

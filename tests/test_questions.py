@@ -27,6 +27,7 @@ CASES = [
     ("airline_stops_profile", ["Airline", "Total_Stops"]),
     ("busiest_path", None),
     ("route_price_stats", ["Path"]),
+    ("fare_report_in_currency", ["dimension", "level"]),
 ]
 
 
