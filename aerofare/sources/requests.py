@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofare import schemas
+from aerofare.session import path_exists
 
 TEXT_FIELDS = ["Airline", "Source", "Destination", "Departure_Date"]
 INTEGER_FIELDS = ["Dep_hour", "Arrival_hour", "Total_Stops"]
@@ -112,6 +113,19 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
     }).select(names)
 
 
+def read_request_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Bare requests from text files, one JSON object a line: ``file``, ``line``, the fields, ``corrupt``.
+
+    Lines have no identity: equal lines are separate requests, and each keeps the name of its file.
+    Folders inside the folder are read too. Fails if the folder is missing.
+    """
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"request folder not found: {folder}")
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
+    return decode_bodies(lines, "line", ["file", "line"])
+
+
 def first_deliveries(requests: DataFrame, key: str = "request_id",
                      order: str = "received_at") -> DataFrame:
     """One row per ``key``: the delivery with the smallest ``order`` (a redelivery is dropped).

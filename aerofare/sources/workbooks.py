@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import os
 import posixpath
 import re
@@ -148,26 +149,29 @@ def _as_integer(v):
     return None
 
 
+#: Sheet rows that a task holds at a time.
+CHUNK_ROWS = 10_000
+
+
 def _decoder(schema: T.StructType):
     fields = [(f.name, isinstance(f.dataType, (T.LongType, T.IntegerType))) for f in schema.fields]
+    columns = ["workbook", "sheet_row", *(name for name, _ in fields)]
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(rows, columns=columns)
+        for col, integer in fields:
+            if integer:
+                found[col] = found[col].astype("Int64")
+        return found.astype({"sheet_row": "int32"})
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 name = os.path.basename(path.rstrip("/"))
-                for row_no, values in read_workbook(name, bytes(content)):
-                    rec = {"workbook": name, "sheet_row": row_no}
-                    for col, integer in fields:
-                        v = values.get(col)
-                        rec[col] = _as_integer(v) if integer else _as_text(v)
-                    out.append(rec)
-            frame = pd.DataFrame(out, columns=["workbook", "sheet_row"] + [n for n, _ in fields])
-            for col, integer in fields:
-                if integer:
-                    frame[col] = frame[col].astype("Int64")
-            frame["sheet_row"] = frame["sheet_row"].astype("int32")
-            yield frame
+                rows = ((name, number, *((_as_integer if integer else _as_text)(values.get(col)) for col, integer in fields))
+                        for number, values in read_workbook(name, bytes(content)))
+                while chunk := list(itertools.islice(rows, CHUNK_ROWS)):
+                    yield frame(chunk)
 
     return decode
 
@@ -202,3 +206,27 @@ def store_fares(spark: SparkSession, folder: str, root: str) -> None:
     """
     rows = number_rows(ingest_workbooks(spark, folder), ["workbook", "sheet_row"], "row_id")
     rows.select(schemas.RAW_FARE_SCHEMA.names).write.parquet(table_path(root, "fares"))
+
+
+#: Row ids of sheets: the place of the workbook's name in order, then the sheet row in these low bits.
+SHEET_ROW_BITS = 32
+
+
+def number_sheet_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a unique ``row_id`` that grows by workbook name (in code-point order), then sheet row.
+
+    The workbooks' names are numbered, one row each, and the sheet row is packed behind that number. So
+    the sheets aren't sorted, and a row id leads back to its place by ``sheet_places`` even after rows
+    were dropped. Returns the rows and the numbered names.
+    """
+    books = number_rows(rows.select("workbook").distinct(), "workbook", "book")
+    packed = F.shiftleft("book", SHEET_ROW_BITS) + F.col("sheet_row")
+    return rows.join(books, "workbook").withColumn("row_id", packed).drop("book"), books
+
+
+def sheet_places(rows: DataFrame, books: DataFrame) -> DataFrame:
+    """Replace ``row_id`` by the ``workbook`` and ``sheet_row`` that ``number_sheet_rows`` packed in it."""
+    low = F.lit((1 << SHEET_ROW_BITS) - 1)
+    placed = rows.withColumns({"book": F.shiftright("row_id", SHEET_ROW_BITS),
+                               "sheet_row": F.col("row_id").bitwiseAND(low).cast("int")})
+    return placed.join(books, "book").select("workbook", "sheet_row", *[c for c in rows.columns if c != "row_id"])
