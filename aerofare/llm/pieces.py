@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
-#: Words kept per worker process, and the longest word that is kept.
-WORDS_KEPT, LONGEST_KEPT = 500_000, 40
+#: Bytes of words and ids that a worker process keeps, an entry's own room, and pairs of pieces.
+KEPT_BYTES, ENTRY_BYTES, PAIRS_KEPT = 48 << 20, 170, 200_000
 _LATIN = "a-zA-ZÀ-ɏ"
 #: Ways to cut a text into words, the finer first. A way is right if no piece has a cut inside.
 _CUTS = (re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"),
@@ -65,6 +65,7 @@ class Pieces(dict):
         self.words = next(cut for cut in _CUTS if all(map(cut.fullmatch, self.known))).findall
         self.unknown_score = min(self.scores[i] for i in self.known.values()) - 10
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.room = KEPT_BYTES
         self.names = {i: p for p, i in self.known.items()}
 
     def merged(self, word: str) -> list[str]:
@@ -84,73 +85,89 @@ class Pieces(dict):
         expected = [self.names[i] for i in (a, b) if i >= 0]
         word = "".join(expected)
         fits = (len(expected) == 1 or word not in self.known) and self.merged(word) == expected
+        if len(self.pairs) >= PAIRS_KEPT:
+            self.pairs.clear()
         self.pairs[a, b] = fits
         return fits
 
     def search(self, text: str) -> list[int]:
-        """The ids of a string of any length."""
+        """The ids of a string of any length.
+
+        For each position from ``base`` on, the lists hold the path's last piece, how far back that
+        starts and the path's score. They span a window only: settled positions leave them.
+        """
         fronts, merges, pairs, scores = self.fronts, self.merges, self.pairs, self.scores
         ids: list[int] = []
         base, n, longest = 0, len(text), self.longest
-        # For each position from ``base`` on: the path's last piece, where that starts, its score.
-        last: list[int | None] = [_START] + [None] * n
-        starts, totals = [0] * (n + 1), [0.0] * (n + 1)
+        room = min(n, 6 * longest) + 1
+        last: list[int | None] = [_START] + [None] * (room - 1)
+        sizes, totals = [0] * room, [0.0] * room
         for at in range(n):
-            before = last[at]
+            here = at - base
+            before = last[here]
             if before is None:
                 continue
-            if at - base >= 4 * longest:
-                done = self.settled(last, starts, at, base)
-                ids += self.path(text, base, last, starts, done)
-                base = done
-            for end in range(at + 1, min(at + longest, n) + 1):
-                piece = fronts.get(text[at:end])
+            if here >= 4 * longest:
+                done = self.settled(last, sizes, here)
+                ids += self.path(text[base:base + done], last, sizes)
+                del last[:done], sizes[:done], totals[:done]
+                base, here = base + done, here - done
+                more = max(0, min(n - base, 6 * longest) + 1 - len(last), here + longest + 1 - len(last))
+                last += [None] * more
+                sizes += [0] * more
+                totals += [0.0] * more
+            for size in range(1, min(longest, n - at) + 1):
+                piece = fronts.get(text[at:at + size])
                 if piece is None:
                     break
                 if piece < 0:
                     continue
+                end = here + size
                 if merges:
                     if last[end] is None:
                         fits = pairs.get((before, piece))
                         if self.neighbours(before, piece) if fits is None else fits:
-                            last[end], starts[end] = piece, at
-                elif last[end] is None or totals[end] < totals[at] + scores[piece]:
-                    last[end], starts[end], totals[end] = piece, at, totals[at] + scores[piece]
+                            last[end], sizes[end] = piece, size
+                elif last[end] is None or totals[end] < totals[here] + scores[piece]:
+                    last[end], sizes[end], totals[end] = piece, size, totals[here] + scores[piece]
             if text[at] not in fronts:
-                total = totals[at] + self.unknown_score
-                if last[at + 1] is None or not merges and totals[at + 1] < total:
-                    last[at + 1], starts[at + 1], totals[at + 1] = _BYTES, at, total
-        return ids + self.path(text, base, last, starts, n)
+                total = totals[here] + self.unknown_score
+                if last[here + 1] is None or not merges and totals[here + 1] < total:
+                    last[here + 1], sizes[here + 1], totals[here + 1] = _BYTES, 1, total
+        return ids + self.path(text[base:], last, sizes)
 
-    def settled(self, last: list, starts: list[int], at: int, base: int) -> int:
-        """The last boundary that the paths to all positions from ``at`` on have in common."""
+    def settled(self, last: list, sizes: list[int], here: int) -> int:
+        """The last boundary that the paths to all positions from ``here`` on have in common."""
         common: set[int] | None = None
-        for end in range(at, min(at + self.longest, len(last))):
+        for end in range(here, min(here + self.longest, len(last))):
             if last[end] is not None:
                 passed = {end}
-                while end > base:
-                    end = starts[end]
+                while end > 0:
+                    end -= sizes[end]
                     passed.add(end)
                 common = passed if common is None else common & passed
-        return max(common or {base})
+        return max(common or {0})
 
-    def path(self, text: str, base: int, last: list, starts: list[int], end: int) -> list[int]:
-        """The ids from ``base`` to ``end``; a character without a piece gives its bytes."""
-        ids = []
-        while end > base:
+    def path(self, text: str, last: list, sizes: list[int]) -> list[int]:
+        """The ids of the window's first ``text``; a character without a piece gives its bytes."""
+        ids, end = [], len(text)
+        while end > 0:
             if last[end] == _BYTES:
                 ids += [self.bytes_as[b] for b in reversed(text[end - 1].encode())]
             else:
                 ids.append(last[end])
-            end = starts[end]
+            end -= sizes[end]
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
         found = np.array(self.search(word), np.int32).tobytes()
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
+        size = len(word) + len(found) + ENTRY_BYTES
+        if size > self.room:
+            self.clear()
+            self.room = KEPT_BYTES
+        if size <= self.room:
             self[word] = found
+            self.room -= size
         return found
 
     def encode(self, text: str) -> np.ndarray:
