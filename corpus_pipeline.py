@@ -21,10 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar texts."""
+    """One document, that with the smallest id, of each group of similar texts.
+
+    Rows with the same id are one document: the row whose text comes first in order stays.
+    """
     groups = ngram_join.similar_texts(docs)
     others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("id"))
-    return only_ids(docs.withColumn("id", F.col("doc_id")), others, "left_anti").select(docs.columns)
+    left = only_ids(docs.withColumn("id", F.col("doc_id")), others, "left_anti")
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 and id is not null")
+    firsts = only_ids(left, repeated).groupBy("id").agg(F.min_by(
+        F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("first")).select("first.*")
+    return only_ids(left, repeated, "left_anti").select(docs.columns).unionByName(firsts)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +60,23 @@ STAGES = [
 ]
 
 
+#: The setting for the size of the batches that Python workers get, and its value here. A worker serves
+#: several stages and holds a batch in several forms, so its memory follows from the batch, not the rows.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``; each result is stored in the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     folder = scratch_path(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_SETTING, None)
+    spark.conf.set(BATCH_SETTING, before or BATCH_BYTES)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SETTING)
     return docs
