@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Bytes of words and ids that a worker process keeps, an entry's own room, and pairs of pieces.
-KEPT_BYTES, ENTRY_BYTES, PAIRS_KEPT = 48 << 20, 170, 200_000
+KEPT_BYTES, ENTRY_BYTES, PAIRS_KEPT = 96 << 20, 300, 200_000
 _LATIN = "a-zA-ZÀ-ɏ"
 #: Ways to cut a text into words, the finer first. A way is right if no piece has a cut inside.
 _CUTS = (re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"),
@@ -40,7 +40,7 @@ _START, _BYTES = -1, -2
 class Pieces(dict):
     """A vocabulary with its search. As a dictionary it maps words to their ids as int32 bytes."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, kept_bytes: int = KEPT_BYTES):
         super().__init__()
         proto = model_format.ModelProto.FromString(model)
         kinds = model_format.ModelProto.SentencePiece
@@ -65,7 +65,7 @@ class Pieces(dict):
         self.words = next(cut for cut in _CUTS if all(map(cut.fullmatch, self.known))).findall
         self.unknown_score = min(self.scores[i] for i in self.known.values()) - 10
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.room = KEPT_BYTES
+        self.room = self.kept_bytes = kept_bytes
         self.names = {i: p for p, i in self.known.items()}
 
     def merged(self, word: str) -> list[str]:
@@ -164,7 +164,7 @@ class Pieces(dict):
         size = len(word) + len(found) + ENTRY_BYTES
         if size > self.room:
             self.clear()
-            self.room = KEPT_BYTES
+            self.room = self.kept_bytes
         if size <= self.room:
             self[word] = found
             self.room -= size
@@ -182,18 +182,18 @@ class Pieces(dict):
 
 
 @lru_cache(maxsize=1)
-def load(path: str) -> Pieces:
+def load(path: str, kept_bytes: int = KEPT_BYTES) -> Pieces:
     """The model in a file that every worker can open."""
-    return Pieces(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto())
+    return Pieces(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto(), kept_bytes)
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _encoder(path: str):
+def _encoder(path: str, kept_bytes: int):
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = load(path)
+        pieces = load(path, kept_bytes)
         found = [None if t is None else pieces.encode(t) for t in texts.to_pylist()]
         lengths = [0 if ids is None else len(ids) for ids in found]
         offsets = pa.array(np.cumsum([0, *lengths], dtype=np.int32),
@@ -206,7 +206,7 @@ def _encoder(path: str):
 
 def _decoder(path: str):
     def decode(ids: pa.Array) -> pa.Array:
-        pieces, values = load(path), ids.flatten().to_numpy()
+        pieces, values = load(path, KEPT_BYTES), ids.flatten().to_numpy()
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
         # A row at a time: Python numbers take ten times the room of the array.
         found = [pieces.decode(part.tolist()) for part in np.split(values, ends[:-1])]
@@ -216,14 +216,15 @@ def _decoder(path: str):
 
 
 def encode(docs: DataFrame, model: str | None = None, text_column: str = "text",
-           ids_column: str = "piece_ids") -> DataFrame:
+           ids_column: str = "piece_ids", kept_bytes: int = KEPT_BYTES) -> DataFrame:
     """Add each text's piece ids as ``ids_column`` (replacing a column of that name).
 
     ``model`` is the path of a SentencePiece model file that every worker can open; it defaults
     to the 32,000-piece model in the folder that TOKENIZER_DIR names. A null text gives null, an
-    empty text no ids. Ids equal those of the SentencePiece library.
+    empty text no ids. Ids equal those of the SentencePiece library. ``kept_bytes`` is the memory that a
+    worker may keep for words it has met; with less, frequent words are searched more often.
     """
-    return docs.withColumn(ids_column, _encoder(model or default_model())(F.col(text_column)))
+    return docs.withColumn(ids_column, _encoder(model or default_model(), kept_bytes)(F.col(text_column)))
 
 
 def decode(docs: DataFrame, model: str | None = None, ids_column: str = "piece_ids",
