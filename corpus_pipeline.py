@@ -14,6 +14,10 @@ from aerofare.llm.graph import only_ids
 from aerofare.session import scratch_path
 
 
+#: Memory for words that a Python worker keeps, small because it has served other stages before.
+WORD_BYTES = 16 << 20
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     scored = toxicity.score_toxicity(docs, queries.read(spark, sf_dir, "labels"))
@@ -48,7 +52,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's piece ids, with its id, language and source."""
-    return pieces.encode(docs).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    return pieces.encode(docs, kept_bytes=WORD_BYTES).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
 
 
 STAGES = [
