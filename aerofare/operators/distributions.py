@@ -95,12 +95,28 @@ def _kernel_sum(grid_point: Column, value: Column, weight: Column, h: Column) ->
     return weight * F.exp(-F.pow(grid_point - value, 2) / (2 * h * h))
 
 
-def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
+def _binned(counts: DataFrame, lo: Column, hi: Column, bins: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Values ``v`` with counts ``c``, moved to ``bins`` + 1 even points from ``lo`` to ``hi``.
+
+    A value is shared between its two neighbours by nearness (linear binning), which leaves the sum and
+    the mean as they are.
+    """
+    at = (F.col("v") - lo) / (hi - lo) * bins
+    low = F.least(F.floor(at), F.lit(bins - 1))
+    shares = F.array(F.struct(low.alias("j"), (F.col("c") * (low + 1 - at)).alias("c")),
+                     F.struct((low + 1).alias("j"), (F.col("c") * (at - low)).alias("c")))
+    return counts.select(*keys, F.inline(shares)).groupBy(*keys, "j").agg(F.sum("c").alias("c"))
+
+
+def density_curve(df: DataFrame, col: str, points: int = 200, bins: int | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points over [min, max], Scott's bandwidth.
 
     h = s * n^(-1/5). Repeated values are counted first, so the kernel is evaluated once per
     distinct value and grid point; the explode and the per-point sum run in the same stage and
     only ``points`` partial sums per task are shuffled. Empty if n < 2 or s = 0.
+
+    With ``bins`` the values are first moved to that many even steps d, so that the work after the count
+    no longer grows with the distinct values. That changes a density by at most d^2 / (8 sqrt(2 pi) h^3).
     """
     x = F.col(col).cast("double")
     values = df.filter(F.col(col).isNotNull()).select(x.alias("v"))
@@ -110,6 +126,8 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     a, b = stats.select("a").scalar(), stats.select("b").scalar()
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
     distinct = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    if bins:
+        distinct = _binned(distinct.filter(a < b), a, b, bins).withColumn("v", a + F.col("j") * (b - a) / bins)
     grid = distinct.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
     gx = a + F.col("k") * (b - a) / (points - 1)
     sums = grid.groupBy("k").agg(F.sum(_kernel_sum(gx, F.col("v"), F.col("c"), h)).alias("_s"))
@@ -121,9 +139,11 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
 
 def grouped_density(df: DataFrame, col: str, by: str, points: int = 100,
-                    extend: float = 2.0) -> DataFrame:
+                    extend: float = 2.0, bins: int | None = None) -> DataFrame:
     """One density curve per group, on a grid extended ``extend`` bandwidths past the data.
 
+    ``bins`` works as in ``density_curve``, with steps over each group's grid.
+
     Groups with fewer than two values or zero spread have no rows. Per-group statistics are one
     row per group; they are joined to the (group, value) counts, never to the rows themselves.
     """
@@ -140,6 +160,9 @@ def grouped_density(df: DataFrame, col: str, by: str, points: int = 100,
         .withColumn("hi", F.col("b") + extend * F.col("h"))
     )
     distinct = values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    if bins:
+        distinct = _binned(distinct.join(stats, "g"), F.col("lo"), F.col("hi"), bins, ["g", "lo", "hi"]).select(
+            "g", (F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / bins).alias("v"), "c")
     joined = distinct.join(stats, "g").select(
         "g", "v", "c", "n", "h", "lo", "hi",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))

@@ -1,4 +1,7 @@
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from aerofare.operators import distributions as D
 from aerofare.plans import distributions as V
@@ -96,3 +99,24 @@ def test_auto_bins_takes_the_narrower_rule(spark):
                                                       2 * 499.5 * 1000 ** (-1 / 3)))
     out = D.histogram(df, "x", "auto").collect()
     assert sum(r.rows for r in out) == 1000 and len(out) == D.auto_bins(df, "x")
+
+
+def test_binned_densities_stay_within_their_bound(spark, small):
+    prepared = prepared_fares(spark, small)
+    bins = 150
+    whole = prepared.agg(F.count("Price").alias("n"), F.stddev_samp("Price").alias("s"), (F.max("Price") - F.min("Price")).alias("range")).first()
+    h = whole.s * whole.n ** -0.2
+    exact = {r.point_index: r.density for r in D.density_curve(prepared, "Price").collect()}
+    near = {r.point_index: r.density for r in D.density_curve(prepared, "Price", bins=bins).collect()}
+    bound = (whole.range / bins) ** 2 / (8 * math.sqrt(2 * math.pi) * h ** 3)
+    assert exact.keys() == near.keys() and 0 < max(abs(exact[k] - near[k]) for k in exact) <= bound
+    exact = {(r.Airline, r.point_index): r for r in D.grouped_density(prepared, "Price", "Airline").collect()}
+    near = {(r.Airline, r.point_index): r for r in D.grouped_density(prepared, "Price", "Airline", bins=bins).collect()}
+    spreads = {r.Airline: r.s * r.n ** -0.2 for r in prepared.groupBy("Airline").agg(
+        F.count("Price").alias("n"), F.stddev_samp("Price").alias("s")).collect() if r.s}
+    assert exact.keys() == near.keys() and exact
+    for (airline, k), r in exact.items():
+        step = (exact[airline, 99].x - exact[airline, 0].x) / bins
+        assert abs(r.density - near[airline, k].density) <= step ** 2 / (8 * math.sqrt(2 * math.pi) * spreads[airline] ** 3) + 1e-12
+    constant = spark.createDataFrame([(1.0,), (1.0,)], "v double")
+    assert D.density_curve(constant, "v", bins=10).collect() == []
