@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Bytes of words and ids that a worker process keeps, an entry's own room, and pairs of pieces.
-KEPT_BYTES, ENTRY_BYTES, PAIRS_KEPT = 96 << 20, 300, 200_000
+KEPT_BYTES, ENTRY_BYTES, PAIRS_KEPT = 150_000_000, 300, 200_000
 _LATIN = "a-zA-ZÀ-ɏ"
 #: Ways to cut a text into words, the finer first. A way is right if no piece has a cut inside.
 _CUTS = (re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"),
@@ -191,6 +192,14 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+#: Rows that are worked on at a time: Python texts and numbers take several times the room of an array.
+PART_ROWS = 200
+
+
+def _in_parts(work: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    return pa.concat_arrays([work(values.slice(k, PART_ROWS)) for k in range(0, max(1, len(values)), PART_ROWS)])
+
+
 def _encoder(path: str, kept_bytes: int):
     def encode(texts: pa.Array) -> pa.Array:
         pieces = load(path, kept_bytes)
@@ -201,7 +210,10 @@ def _encoder(path: str, kept_bytes: int):
         values = np.concatenate([np.empty(0, np.int32), *(ids for ids in found if ids is not None)])
         return pa.ListArray.from_arrays(offsets, pa.array(values))
 
-    return F.arrow_udf(encode, T.ArrayType(T.IntegerType())).asNondeterministic()
+    def run(texts: pa.Array) -> pa.Array:
+        return _in_parts(encode, texts)
+
+    return F.arrow_udf(run, T.ArrayType(T.IntegerType())).asNondeterministic()
 
 
 def _decoder(path: str):
@@ -212,7 +224,10 @@ def _decoder(path: str):
         found = [pieces.decode(part.tolist()) for part in np.split(values, ends[:-1])]
         return pa.array(found, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(decode, "string").asNondeterministic()
+    def run(ids: pa.Array) -> pa.Array:
+        return _in_parts(decode, ids)
+
+    return F.arrow_udf(run, "string").asNondeterministic()
 
 
 def encode(docs: DataFrame, model: str | None = None, text_column: str = "text",
