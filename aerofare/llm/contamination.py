@@ -95,7 +95,7 @@ def find_passages(items: list[tuple[int, str]], width: int) -> Column:
 
 
 def find_test_items(docs: DataFrame, benchmark: DataFrame, width: int = 13,
-                    pass_bytes: int = 4_000_000) -> DataFrame:
+                    pass_bytes: int = 400_000) -> DataFrame:
     """Mark the words of ``docs`` (text) that repeat ``width`` words in a row of a test item.
 
     ``benchmark`` has item_id and text; an item of fewer words counts as one window. Adds
@@ -107,7 +107,8 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, width: int = 13,
 
     replacing columns of these names. Null and empty texts have no words; items with a null id
     or text are ignored. A benchmark of more than ``pass_bytes`` is scanned for in several
-    automata, one pass after the other, each over a part of the items.
+    automata, one pass after the other, each over a part of the items. An automaton takes about 400
+    times the memory of its items in every Python worker, 170 MB at the default.
     """
     tests = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text")
