@@ -127,6 +127,35 @@ def first_unreadable(raw: DataFrame) -> DataFrame:
         *[F.col(f"first.{c}") for c in ("reason", "row_id", "workbook", "sheet_row", "value")])
 
 
+def itinerary_conflicts(raw: DataFrame) -> DataFrame:
+    """Readable fares whose fields contradict each other: (row_id, workbook, sheet_row, conflicts).
+
+    The departure plus the duration gives the landing. ``arrival_time``: it is at another hour or minute
+    than the arrival time says. ``arrival_date``: it is on another day than the one written after the
+    arrival time ('5 Mar'), or not on the journey date where none is written; text that is no such date
+    is a conflict too. ``stops``: the route doesn't name two airports more than there are stops; a missing
+    route or stop count is no conflict.
+    """
+    fares = accepted_fares(parse_fares(raw, keep=["workbook", "sheet_row", "Arrival_Time", "Route"]))
+    minutes = F.col("Dep_hour") * 60 + F.col("Dep_minute") + F.col("Duration_mins")
+    landing = F.date_add("journey_date", F.floor(minutes / 1440).try_cast("int"))
+    written = parsing.strip_white_space(F.regexp_replace("Arrival_Time", "^[^ ]* ?", ""))
+    landed = fares.select(
+        "row_id", "workbook", "sheet_row", F.pmod(minutes, F.lit(1440)).alias("minute"), landing.alias("landing"),
+        F.lower(F.regexp_replace(written, r"^0(?=\d )", "")).alias("written"),
+        (F.col("Arrival_hour") * 60 + F.col("Arrival_minute")).alias("arrival"), "journey_date",
+        F.size(F.filter(F.split("Route", "→"), lambda name: F.trim(name) != "")).alias("airports"),
+        F.col("Route").isNotNull().alias("routed"), "Total_Stops")
+    same_day = F.when(F.col("written") == "", F.col("landing") == F.col("journey_date")).otherwise(
+        F.col("written") == F.lower(F.date_format("landing", "d MMM")))
+    conflicts = F.array_compact(F.array(
+        F.when(F.col("minute") != F.col("arrival"), "arrival_time"),
+        F.when(~F.coalesce(same_day, F.lit(False)), "arrival_date"),
+        F.when(F.col("routed") & (F.col("airports") != F.col("Total_Stops") + 2), "stops")))
+    found = landed.select("row_id", "workbook", "sheet_row", conflicts.alias("conflicts"))
+    return keep_rows(found, F.size("conflicts") > 0)
+
+
 def duration_table(raw: DataFrame, col: str = "Duration") -> DataFrame:
     """Each distinct non-null duration text, how many rows carry it, and its minutes."""
     return (

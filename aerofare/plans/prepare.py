@@ -11,6 +11,7 @@ which flatters holdout metrics slightly; that order is kept on purpose so figure
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -55,10 +56,11 @@ def accepted(itineraries: DataFrame) -> DataFrame:
 
 
 def prepare(itineraries: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
-            accuracy: int | None = None) -> PreparedFares:
+            accuracy: int | None = None, keep: Sequence[str] = ()) -> PreparedFares:
     """Learn the stop mode and the fences from ``cleaning.itineraries`` and apply them.
 
-    The itineraries are read several times, so they should be a stored table.
+    The itineraries are read several times, so they should be a stored table. ``keep`` names columns of
+    theirs that the prepared fares carry besides their own.
     """
     dedup = accepted(itineraries)
     # Imputing stops does not change prices, so the quartiles can be taken before imputation.
@@ -68,7 +70,7 @@ def prepare(itineraries: DataFrame, rules: fx.FeatureRules = fx.TRAINING_RULES,
     lower, upper = cleaning.fence_values(fences)
     trimmed = logged.filter(F.col("Price").between(lower, upper)).withColumn(
         "Total_Stops", F.coalesce("Total_Stops", mode.scalar()))
-    prepared = features.derive_fare_features(trimmed, rules).select(*PREPARED_COLUMNS)
+    prepared = features.derive_fare_features(trimmed, rules).select(*PREPARED_COLUMNS, *keep)
     return PreparedFares(itineraries, dedup, mode, fences, prepared)
 
 

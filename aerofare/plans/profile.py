@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofare import schemas
-from aerofare.operators import profiling
-from aerofare.plans.prepare import DEDUP_FARES_SQL, accepted, stored_itineraries
+from aerofare.operators import cleaning, profiling
+from aerofare.plans.prepare import DEDUP_FARES_SQL, PARSED_FARES_SQL, accepted, stored_itineraries
 from aerofare.plans.questions import describe
 from aerofare.sources import tables
 
@@ -63,6 +63,11 @@ def missingness_map(spark: SparkSession, root: str, block: int = 1000) -> DataFr
     return profiling.missingness_map(tables.read_fares(spark, root), block)
 
 
+def itinerary_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Fares whose times, duration, route and stop count contradict each other, to be mended in their workbook."""
+    return cleaning.itinerary_conflicts(tables.read_fares(spark, root))
+
+
 # --- the same queries in SQL (DuckDB dialect), used by the tests -----------------------------------------------------------
 
 PREVIEW_FARES_SQL = "SELECT * FROM fares ORDER BY row_id LIMIT 30"
@@ -126,3 +131,22 @@ u AS (
 SELECT CAST(block AS BIGINT) AS block, column_name, rows, nulls / rows AS null_rate FROM u
 """
 
+ITINERARY_CONFLICTS_SQL = f"""
+WITH landed AS (
+  SELECT p.*, f.workbook, f.sheet_row, f.Route,
+         p.journey_date + to_minutes(60 * p.Dep_hour + p.Dep_minute + p.Duration_mins) AS landing,
+         regexp_extract(f.Arrival_Time, '^[^ ]* (.*)$', 1, 's') AS written
+  FROM ({PARSED_FARES_SQL}) p JOIN fares f USING (row_id) WHERE p.reject_reason IS NULL
+), found AS (
+  SELECT row_id, workbook, sheet_row, list_filter([
+    CASE WHEN hour(landing) <> Arrival_hour OR minute(landing) <> Arrival_minute THEN 'arrival_time' END,
+    CASE WHEN regexp_full_match(written, '\\s*') THEN
+           CASE WHEN CAST(landing AS DATE) <> journey_date THEN 'arrival_date' END
+         WHEN NOT regexp_full_match(lower(written),
+           '\\s*0?' || day(landing) || ' ' || lower(strftime(landing, '%b')) || '\\s*') THEN 'arrival_date' END,
+    CASE WHEN len(list_filter(string_split(Route, '→'), lambda x: trim(x) <> '')) <> Total_Stops + 2
+         THEN 'stops' END], lambda x: x IS NOT NULL) AS conflicts
+  FROM landed
+)
+SELECT * FROM found WHERE len(conflicts) > 0
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerofare.operators import analytics as A
 from aerofare.operators.distributions import level_stats
 from aerofare.operators.ordering import exact_quantiles
-from aerofare.plans.prepare import PREPARED_FARES_SQL, prepared_fares
+from aerofare.plans.prepare import PARSED_FARES_SQL, PREPARED_FARES_SQL, prepare, prepared_fares, stored_itineraries
 from aerofare.session import scratch_path
 
 STOP_VALUES = [0.0, 1.0, 2.0, 3.0, 4.0]
@@ -426,6 +426,29 @@ def route_price_stats(spark: SparkSession, root: str) -> DataFrame:
     return answer_route_price_stats(prepared_fares(spark, root))
 
 
+def answer_cheapest_fares(dated: DataFrame) -> DataFrame:
+    """The cheapest fare of each route path and journey date, in currency units; ties go to the lowest row id.
+
+    ``dated`` are prepared fares with their ``journey_date``. Fares without a path are left out.
+    """
+    best = F.min(F.struct("Price", "row_id", "Airline", "Dep_hour", "Dep_minute", "Total_Stops"))
+    return dated.filter("Path IS NOT NULL").groupBy("Path", "journey_date").agg(best.alias("best")).select(
+        "Path", "journey_date", F.round(F.expm1("best.Price")).cast("bigint").alias("fare"),
+        *[F.col(f"best.{c}") for c in ("row_id", "Airline", "Dep_hour", "Dep_minute", "Total_Stops")])
+
+
+def cheapest_fare_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Which fare is the cheapest on each route and day, for travellers who can choose the day."""
+    return answer_cheapest_fares(prepare(stored_itineraries(spark, root), keep=["journey_date"]).prepared)
+
+
+CHEAPEST_FARE_CALENDAR_SQL = _P + f"""
+SELECT Path, journey_date, CAST(round(exp(Price) - 1) AS BIGINT) AS fare, row_id, Airline, Dep_hour, Dep_minute, Total_Stops
+FROM prepared JOIN (SELECT row_id, journey_date FROM ({PARSED_FARES_SQL})) USING (row_id)
+WHERE Path IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Path, journey_date ORDER BY Price, row_id) = 1
+"""
+
 ROUTE_PRICE_STATS_SQL = _ranked_sql(
     "Path", "count(*) AS rows, avg(Price) AS mean, quantile_cont(Price, 0.5) AS median, "
     "stddev_samp(Price) AS std", "rows DESC")

@@ -28,6 +28,7 @@ CASES = [
     ("busiest_path", None),
     ("route_price_stats", ["Path"]),
     ("fare_report_in_currency", ["dimension", "level"]),
+    ("cheapest_fare_calendar", ["Path", "journey_date"]),
 ]
 
 
