@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
@@ -26,16 +26,18 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the base and of its inverse. Those for longer texts than a slice aren't kept."""
     global _powers
-    if len(_powers[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
-        tables = []
-        for base in (_BASE, _INVERSE):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.cumprod(steps))
+    if n <= len(_powers[0]):
+        return _powers
+    tables = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps))
+    if n <= 2 * SLICE_BYTES:
         _powers = (tables[0], tables[1])
-    return _powers
+    return tables[0], tables[1]
 
 
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

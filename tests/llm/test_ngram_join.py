@@ -78,3 +78,16 @@ def test_empty_table_and_null_ids(spark):
     rows = [(None, text, "x", 1), (3, text, "y", 2), (3, text, None, None), (5, text, "z", 0)]
     got = ngram_join.similar_texts(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (3, 3), (3, 3), (5, 3)]
+
+
+def test_hashes_of_a_very_long_text_leave_no_tables_behind():
+    import numpy as np
+
+    from aerofare.llm import shingles
+
+    word = np.frombuffer(b"Skylark", np.uint8)
+    long = np.concatenate([np.full(3 * shingles.SLICE_BYTES, ord("x"), np.uint8), word])
+    far = shingles.SpanHasher(long)(np.array([len(long) - 7]), np.array([len(long)]))
+    near = shingles.SpanHasher(word)(np.array([0]), np.array([7]))
+    assert far == near
+    assert len(shingles._powers[0]) <= 2 * shingles.SLICE_BYTES
