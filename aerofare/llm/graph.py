@@ -31,9 +31,10 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b): one row (node, root) for every node of an edge.
 
     ``root`` is the smallest node of the component. Each round points every node at its smallest
-    neighbour, follows that pointer once more and contracts the edges, until none are left: a few
-    rounds for the compact groups that copies form. Null ends are ignored; no edges give an
-    empty result.
+    neighbour, follows that pointer once more and contracts the edges, until none are left. That is
+    enough for the compact groups that copies form. From the second round on pointers are doubled
+    until they end, so that long chains, as successive versions of a text form them, take a few
+    rounds too. Null ends are ignored; no edges give an empty result.
     """
     edges = kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a <> b").distinct())
@@ -41,10 +42,14 @@ def components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select(
-            "node", F.least("node", "b").alias("up"))
-        far = near.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        near = kept(near.join(far, "up", "left").select(
-            "node", F.coalesce("top", "up").alias("root")))
+            "node", F.least("node", "b").alias("root"))
+        moving = True
+        while moving:
+            far = near.select(F.col("node").alias("root"), F.col("root").alias("top"))
+            near = kept(near.join(far, "root", "left").select(
+                "node", F.coalesce("top", "root").alias("root"), (F.col("top") < F.col("root")).alias("moved")))
+            moving = bool(steps) and not near.where("moved").isEmpty()
+        near = near.drop("moved")
         steps.append(near)
         for end in ("a", "b"):
             edges = edges.join(near.withColumnRenamed("node", end), end).drop(end)
@@ -146,3 +151,55 @@ def tile_links(rows: DataFrame, test: Callable[[np.ndarray, dict[str, np.ndarray
 
     return (rows.select(names).repartition("tile").sortWithinPartitions("tile")
             .mapInArrow(run, "a long, b long"))
+
+
+def group_links(rows: DataFrame, sets: Callable[[DataFrame], DataFrame],
+                test: Callable[[np.ndarray, dict[str, np.ndarray]], np.ndarray],
+                numbers: list[str], block: int) -> DataFrame:
+    """Edges (a, b) that connect, in each group, what a comparison of all its pairs would connect.
+
+    ``rows`` has group, size (the group's rows), id and the ``numbers`` columns; ``sets`` adds the
+    ``tokens`` to rows with an id. ``test`` is that of :func:`tile_links`.
+
+    First every row meets one block of its group. In a group of near copies that connects nearly
+    all, and pairs that are connected already need no comparison. What remains outside the group's
+    largest component then meets all its rows. So the rows sent grow in proportion to a group of
+    near copies, and with the square only of what isn't similar to the rest.
+    """
+    number = lambda of, seed: F.pmod(F.xxhash64(F.lit(seed), "id"), of).cast("int")
+    blocks_of = lambda size: F.ceil(F.col(size) / F.lit(block)).cast("int")
+    rows = rows.withColumn("_blocks", blocks_of("size")).withColumn("_own", number(F.col("_blocks"), 0))
+    met = F.when((F.col("_blocks") > 1) & (F.col("_own") == 0),
+                 F.sequence(F.lit(1), F.col("_blocks") - 1)).otherwise(F.array("_own"))
+    tiles = rows.select("group", "id", *numbers, F.explode(met).alias("_met")).withColumn(
+        "tile", F.xxhash64("group", "_met"))
+    first = tile_links(sets(tiles), test, numbers)
+    large = rows.where("_blocks > 2")
+    if large.isEmpty():
+        return first
+
+    roots = components(first)
+    open_rows = kept(large.where("_own > 0").join(roots.withColumnRenamed("node", "id"), "id", "left")
+                     .select("group", "id", *numbers, F.coalesce("root", "id").alias("root")))
+    parts = open_rows.groupBy("group", "root").agg(F.count(F.lit(1)).alias("n"))
+    rest = parts.groupBy("group").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).select(
+        "group", F.col("main")["root"].alias("main"), F.col("main")["n"].alias("inside"),
+        (F.col("n") - F.col("main")["n"]).alias("outside")).where("outside > 0")
+    edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    open_rows = kept(open_rows.join(rest, "group"))
+    if open_rows.isEmpty():
+        return edges
+
+    outside, inside = open_rows.where("root <> main"), open_rows.where("root = main")
+    columns = ["id", *numbers, "tile"]
+
+    def against(part: DataFrame, own: str, other: str, key: list[str]) -> DataFrame:
+        """Each row once for every block of the other part; ``key`` orders the two block numbers."""
+        return part.select("*", number(blocks_of(own), 1).alias("_own"), F.explode(
+            F.sequence(F.lit(0), blocks_of(other) - 1)).alias("_met")).withColumn(
+            "tile", F.xxhash64("group", F.lit("both"), *key)).select(columns)
+
+    tiles = against(outside, "outside", "inside", ["_own", "_met"]).unionByName(
+        against(inside, "inside", "outside", ["_met", "_own"])).unionByName(
+        tiled(outside.where(blocks_of("outside") > 1), "group", F.col("outside"), "id", block).select(columns))
+    return edges.unionByName(tile_links(sets(tiles), test, numbers))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerofare.llm.graph import components, kept, only_ids, tile_links, tiled
+from aerofare.llm.graph import components, group_links, kept, only_ids
 from aerofare.llm.shingles import distinct_shingles, shingle_hashes, text_slices
 
 #: Shingles are counted in this many classes of hashes: a table of fixed size.
@@ -166,11 +166,12 @@ def candidate_links(entries: DataFrame, percent: int) -> DataFrame:
         sizes_fit = np.minimum.outer(n, n) * 100 >= np.maximum.outer(n, n) * percent
         return (shared >= np.maximum(least, 1)) & sizes_fit
 
-    long = entries.where(F.col("f") > LONG_LIST).select("token", "f", "id", "n", "l")
+    long = entries.where(F.col("f") > LONG_LIST).select(
+        F.col("token").alias("group"), F.col("f").alias("size"), "id", "n", "l")
     fronts = entries.join(long.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
         F.collect_list("token").alias("tokens"))
-    tiles = tiled(long, "token", F.col("f"), "id", BLOCK).drop("token", "f")
-    return rows.unionByName(tile_links(tiles.join(fronts, "id"), enough, ["n", "l"]))
+    return rows.unionByName(
+        group_links(long, lambda tiles: tiles.join(fronts, "id"), enough, ["n", "l"], BLOCK))
 
 
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -191,15 +192,16 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     entries = prefix_entries(sets, classes, percent)
     groups = components(candidate_links(entries, percent))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    members = tiled(groups.join(sizes, "root"), "root", F.col("size"), "node", BLOCK)
-    wanted = only_ids(texts, groups.select(F.col("node").alias("id")))
-    rows = members.select("tile", F.col("node").alias("id")).join(full_sets(wanted, width), "id")
+    members = groups.join(sizes, "root").select(F.col("root").alias("group"), "size", F.col("node").alias("id"))
+
+    def with_sets(tiles: DataFrame) -> DataFrame:
+        return tiles.join(full_sets(only_ids(texts, tiles), width), "id")
 
     def similar(shared: np.ndarray, _: dict[str, np.ndarray]) -> np.ndarray:
         n = shared.diagonal()
         return shared * 100 >= percent * (n[:, None] + n[None, :] - shared)
 
-    links = components(tile_links(rows, similar, []))
+    links = components(group_links(members, with_sets, similar, [], BLOCK))
     roots = classes.join(links.withColumnRenamed("node", "id"), "id", "left").select(
         *same, F.coalesce("root", "id").alias("root"))
     return sets.select("id", *same).join(roots, same, "left").select(

@@ -70,6 +70,53 @@ def test_matches_brute_force_with_long_lists_and_several_blocks(spark, monkeypat
     check(spark, list(enumerate(copies(2, 4, 90, (60, 90)))))
 
 
+def test_rows_sent_grow_in_proportion_to_a_group_of_near_copies(spark):
+    """Ten blocks of copies of one set: each row is sent about twice, not once for every other block."""
+    from pyspark.sql import functions as F
+
+    from aerofare.llm import graph
+
+    sent = []
+
+    def with_sets(tiles):
+        sent.append(tiles.count())
+        return tiles.withColumn("tokens", F.array(F.lit(1), F.lit(2), F.lit(3), F.col("id") + 10))
+
+    def alike(shared, _):
+        return shared >= 3
+
+    rows = spark.range(320).select(F.lit(5).alias("group"), F.lit(320).alias("size"), "id")
+    found = graph.components(graph.group_links(rows, with_sets, alike, [], 32)).collect()
+    assert {(r.node, r.root) for r in found} == {(i, 0) for i in range(320)}
+    assert len(sent) == 1 and sent[0] < 3 * 320
+
+
+def test_group_links_connect_rows_outside_the_largest_component(spark):
+    """Chains of neighbours in one group, most of them not in the block that all rows meet first."""
+    from pyspark.sql import functions as F
+
+    from aerofare.llm import graph
+
+    def with_sets(tiles):
+        return tiles.withColumn("tokens", F.array(F.col("id"), F.col("id") + 1))
+
+    rows = spark.range(100).where("id % 10 <> 9").select(
+        F.lit(5).alias("group"), F.lit(90).alias("size"), "id")
+    links = graph.group_links(rows, with_sets, lambda shared, _: shared >= 1, [], 16)
+    found = {r.node: r.root for r in graph.components(links).collect()}
+    assert found == {i: i - i % 10 for i in range(100) if i % 10 != 9}
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    from aerofare.llm import graph
+
+    stored = []
+    monkeypatch.setattr(graph, "kept", lambda df: stored.append(1) or df.checkpoint())
+    links = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    assert {r.root for r in graph.components(links).collect()} == {0}
+    assert len(stored) < 20
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string, component_id string, n int"
     empty = spark.createDataFrame([], schema)
