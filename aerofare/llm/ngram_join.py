@@ -168,8 +168,8 @@ def candidate_links(entries: DataFrame, percent: int) -> DataFrame:
 
     long = entries.where(F.col("f") > LONG_LIST).select(
         F.col("token").alias("group"), F.col("f").alias("size"), "id", "n", "l")
-    fronts = entries.join(long.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
-        F.collect_list("token").alias("tokens"))
+    fronts = kept(entries.join(long.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
+        F.collect_list("token").alias("tokens")))
     return rows.unionByName(
         group_links(long, lambda tiles: tiles.join(fronts, "id"), enough, ["n", "l"], BLOCK))
 
