@@ -18,7 +18,7 @@ def prepare_workbooks(spark: SparkSession, folder: str, output: str, files_per_t
     as a ``fares`` table, ``rejects/`` with the workbook, sheet row and reason of rows that don't parse,
     ``report`` and the prepared fares in ``sheets/``. Fails if the folder is missing or has no workbook.
     """
-    rows, books = workbooks.number_sheet_rows(workbooks.ingest_workbooks(spark, folder, files_per_task=files_per_task))
+    rows, books = workbooks.number_sheet_rows(workbooks.stored_sheets(spark, folder, files_per_task))
     rows.select(schemas.RAW_FARE_SCHEMA.names).write.parquet(table_path(output, "fares"))
     prepare.run_prepare_fares(spark, output, output)
     workbooks.sheet_places(spark.read.parquet(f"{output}/prepared"), books).write.parquet(f"{output}/sheets")
